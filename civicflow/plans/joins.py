@@ -1,0 +1,33 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor; above it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted without reading more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven small.
+
+    The check costs one count of the small side; beyond the bound the plan falls back to a
+    shuffle join, where adaptive execution can still pick a strategy at run time.
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)

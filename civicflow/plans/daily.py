@@ -232,8 +232,4 @@ def rebuild(spark: SparkSession, raw: DataFrame, table: RequestTable, new_path:
     batch = clean.clean_requests(raw)
     fresh = RequestTable(spark, new_path).create()
     fresh.upsert(batch, run_ts)
-    table.create()
-    spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{new_path}'")
-    spark.catalog.refreshTable(table.name)
-    table.path = new_path
-    return table
+    return table.switch_to(fresh.path)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators.merge import merge_rows, touched_dates
-from civicflow.plans.joins import join_small
 from civicflow.schema import KEY, REQUEST_FIELDS, STORED_COLUMNS, STORED_SCHEMA
 from civicflow.session import prepare, work_dir
 
@@ -46,8 +45,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _ddl_columns() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in STORED_SCHEMA.fields)
+def _ddl_columns(schema=STORED_SCHEMA) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
 @dataclass
@@ -74,13 +73,28 @@ class RequestTable:
         """Create the table if absent; an existing table keeps its rows and schema."""
         if self.spark.catalog.tableExists(self.name):
             return self
-        if self.exists():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION '{self.path}'")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns()}) USING parquet "
-                f"PARTITIONED BY ({DATE}) LOCATION '{self.path}'"
-            )
+        self._register()
+        return self
+
+    def _register(self) -> None:
+        """Register the folder under the table's name; an existing folder keeps the schema of
+        its files, an empty one gets the request schema."""
+        existing = self.exists()
+        schema = self.spark.read.parquet(self.path).schema if existing else STORED_SCHEMA
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns(schema)}) USING parquet "
+            f"PARTITIONED BY ({DATE}) LOCATION '{self.path}'"
+        )
+        if existing:
+            # The catalog tracks partitions; register the date folders already on disk.
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
+    def switch_to(self, path: str) -> "RequestTable":
+        """Point the table's name at a fully written table folder; its external entry is
+        replaced, so no data file is touched and readers move over in one step."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.path = path.rstrip("/")
+        self._register()
         return self
 
     def read(self) -> DataFrame:
@@ -160,11 +174,3 @@ def snapshot_table(spark: SparkSession, snapshot: DataFrame, name: str) -> Reque
     return RequestTable(spark, work_dir(spark, name)).load_snapshot(snapshot)
 
 
-__all__ = [
-    "MergeOutcome",
-    "RequestTable",
-    "join_small",
-    "path_has_files",
-    "snapshot_table",
-    "write_metrics_csv",
-]

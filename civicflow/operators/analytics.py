@@ -133,14 +133,25 @@ def unexpected_boroughs(stored: DataFrame) -> DataFrame:
 
 def daily_report(stored: DataFrame, days: int = REPORT_DAYS, k: int = TOP_K) -> DataFrame:
     """The five reports as one long table (report, request_date, label, measure, value)."""
-    metrics = daily_metrics(stored, days).select(
+    reports = {
+        "daily_metrics": daily_metrics(stored, days),
+        "top_complaints": top_complaints(stored, k),
+        "top_agencies": top_agencies(stored, k),
+        "borough_trends": borough_trends(stored, days),
+        "status_trends": status_trends(stored, days),
+    }
+    return long_report(reports, anchor_date(stored))
+
+
+def long_report(reports: dict[str, DataFrame], anchor: Column) -> DataFrame:
+    """Stack the five report results (computed or read back) into the long form."""
+    metrics = reports["daily_metrics"].select(
         DATE,
         F.expr(
             "stack(3, 'total_requests', total_requests, 'closed_requests', closed_requests,"
             " 'open_requests', open_requests) AS (measure, value)"
         ),
     )
-    anchor = anchor_date(stored)
     parts = [
         metrics.select(
             F.lit("daily_metrics").alias("report"),
@@ -149,28 +160,28 @@ def daily_report(stored: DataFrame, days: int = REPORT_DAYS, k: int = TOP_K) ->
             "measure",
             "value",
         ),
-        top_complaints(stored, k).select(
+        reports["top_complaints"].select(
             F.lit("top_complaints").alias("report"),
             anchor.alias(DATE),
             F.col("complaint_type").alias("label"),
             F.lit("count").alias("measure"),
             F.col("count").alias("value"),
         ),
-        top_agencies(stored, k).select(
+        reports["top_agencies"].select(
             F.lit("top_agencies").alias("report"),
             anchor.alias(DATE),
             F.col("agency_name").alias("label"),
             F.lit("count").alias("measure"),
             F.col("count").alias("value"),
         ),
-        borough_trends(stored, days).select(
+        reports["borough_trends"].select(
             F.lit("borough_trends").alias("report"),
             DATE,
             F.col("borough").alias("label"),
             F.lit("count").alias("measure"),
             F.col("count").alias("value"),
         ),
-        status_trends(stored, days).select(
+        reports["status_trends"].select(
             F.lit("status_trends").alias("report"),
             DATE,
             F.col("status").alias("label"),

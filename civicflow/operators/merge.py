@@ -20,10 +20,10 @@ from civicflow.schema import KEY, REQUEST_FIELDS, STORED_COLUMNS
 DATE = "request_date"
 
 
-def stored_matches(target: DataFrame, batch: DataFrame) -> DataFrame:
+def stored_matches(target: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """(unique_key, old_date, old_loaded) of the batch keys already stored."""
     stored = target.select(KEY, F.col(DATE).alias("old_date"), F.col("loaded_at").alias("old_loaded"))
-    return join_small(stored, batch.select(KEY), KEY, "left_semi")
+    return join_small(stored, batch.select(KEY), KEY, "left_semi", small_rows=batch_rows)
 
 
 def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -39,18 +39,25 @@ def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def touched_dates(target: DataFrame, batch: DataFrame) -> DataFrame:
+def touched_dates(target: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Dates a merge must rewrite: the batch rows' dates and the old dates of updated keys."""
     new = batch.select(F.to_date("created_date").alias(DATE))
-    old = stored_matches(target, batch).select(F.col("old_date").alias(DATE))
+    old = stored_matches(target, batch, batch_rows).select(F.col("old_date").alias(DATE))
     return new.unionByName(old).distinct()
 
 
-def merge_rows(old_rows: DataFrame, batch: DataFrame, target: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def merge_rows(
+    old_rows: DataFrame,
+    batch: DataFrame,
+    target: DataFrame,
+    run_ts: dt.datetime,
+    batch_rows: int | None = None,
+) -> DataFrame:
     """The merged rows of the dates in ``old_rows`` (a date-filtered slice of ``target``,
-    or the whole target), with the batch applied."""
-    kept = join_small(old_rows.select(*STORED_COLUMNS), batch.select(KEY), KEY, "left_anti")
-    loaded = stored_matches(target, batch).select(KEY, "old_loaded")
+    or the whole target), with the batch applied. ``batch_rows`` is the batch's row count
+    when already known, so the broadcast check needs no extra pass."""
+    kept = join_small(old_rows.select(*STORED_COLUMNS), batch.select(KEY), KEY, "left_anti", small_rows=batch_rows)
+    loaded = stored_matches(target, batch, batch_rows).select(KEY, "old_loaded")
     updated = batch.select(*REQUEST_FIELDS).join(loaded, KEY, "left").select(
         *REQUEST_FIELDS,
         F.coalesce("old_loaded", F.lit(utc(run_ts))).alias("loaded_at"),

@@ -22,12 +22,17 @@ def join_small(
     on: str | Sequence[str],
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven small.
 
-    The check costs one count of the small side; beyond the bound the plan falls back to a
+    The check costs one count of the small side, unless ``small_rows`` (a known upper bound of
+    its row count) is given; beyond the bound the plan falls back to a
     shuffle join, where adaptive execution can still pick a strategy at run time.
     """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(small, max_rows):
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        return big.join(small, on, how)
+    fits = small_rows <= max_rows if small_rows is not None else fits_broadcast(small, max_rows)
+    if fits:
         small = F.broadcast(small)
     return big.join(small, on, how)

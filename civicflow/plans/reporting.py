@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from civicflow.operators import analytics
 from civicflow.tables import write_metrics_csv
 
+def spark_read(like: DataFrame, path: str) -> DataFrame:
+    return like.sparkSession.read.parquet(path)
+
+
 REPORTS = {
     "daily_metrics": analytics.daily_metrics,
     "top_complaints": analytics.top_complaints,
@@ -27,7 +31,10 @@ def write_reports(stored: DataFrame, out: str, verdict: str | None, run_ts=None)
         report(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
     write_metrics_csv(analytics.daily_metrics(stored), f"{out}/latest_metrics_csv")
     analytics.chart_series(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/chart_series")
-    analytics.daily_report(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/report_long")
+    written = {name: spark_read(stored, f"{out}/{name}") for name in REPORTS}
+    analytics.long_report(written, analytics.anchor_date(stored)).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/report_long")
     if verdict is not None:
         spark = stored.sparkSession
         spark.createDataFrame([(verdict, run_ts)], "verdict STRING, run_ts TIMESTAMP").coalesce(

@@ -190,7 +190,9 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     run_id, feed, run_date).
     """
     parsed = parse_pages(pages)
-    stats = accept_pages(page_stats(parsed), cap)
+    # Per-page numbers are a few values per page; keeping them avoids reparsing every body for
+    # each of the small frames derived from them.
+    stats = accept_pages(page_stats(parsed), cap).persist()
     runs = stats.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
         F.to_date(F.min("fetched_at")).alias("run_date"),

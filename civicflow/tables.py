@@ -141,10 +141,10 @@ class RequestTable:
             remove_own_folder(spark, staging)
             return MergeOutcome(0)
         target = self.read()
-        dates = touched_dates(target, staged)
+        dates = touched_dates(target, staged, submitted)
         rewrite = sorted(r[0] for r in dates.collect())
         old_rows = target.where(F.col(DATE).isin(rewrite))
-        merged = merge_rows(old_rows, staged, target, run_ts)
+        merged = merge_rows(old_rows, staged, target, run_ts, submitted)
         merged.write.partitionBy(DATE).parquet(f"{staging}/dates")
         written = spark.read.parquet(f"{staging}/dates")
         kept = {r[0] for r in written.select(DATE).distinct().collect()}

@@ -72,7 +72,9 @@ def parse_integral_long(c: Column | str) -> Column:
         )
     )
     valid = s.rlike(DECIMAL_TEXT)
-    return F.when(valid, F.concat(sign, integer_text).try_cast("bigint"))
+    exact = F.when(valid, F.concat(sign, integer_text).try_cast("bigint"))
+    # Plain integer text (the common case) casts exactly; only other text takes the digit path.
+    return F.coalesce(s.try_cast("bigint"), exact)
 
 
 def parse_decimal_double(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Cleaning of landed raw records into typed, one-row-per-key requests.
 
-The steps are conform -> coerce -> drop incomplete -> keep the last arrival per key. All are
+The steps are conform -> coerce -> keep the last complete arrival per key. All are
 built-in expressions; the only shuffle is the per-key aggregation that keeps the last
 arrival, and it combines map-side, so a key holding a large share of rows is collapsed in
 each task before the exchange.
@@ -83,17 +83,31 @@ def keep_last_arrival(
     df: DataFrame,
     key: Sequence[str] = (KEY,),
     order: Sequence[str] = ARRIVAL,
+    valid: Column | None = None,
 ) -> DataFrame:
     """One row per key: the row whose ``order`` columns are largest (the last arrival).
 
-    ``max`` over a struct led by the arrival columns picks the whole last row, so every value
-    comes from one arrival. Exact copies of a row are equal structs and count once.
+    ``max_by`` of the whole row by the arrival struct picks every value from one arrival and
+    combines map-side. Rows failing ``valid`` get a null ordering, which ``max_by`` skips, so
+    they can never displace a valid row; a key with no valid row gives no output row. Keeping
+    the check inside the aggregate (rather than a filter before it) also stops the optimizer
+    from copying the parsing expressions into a scan filter and evaluating them twice.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key]
-    ordered = list(order) + [c for c in rest if c not in order]
-    last = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_last")
-    return df.groupBy(*key).agg(last).select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest])
+    ordering = F.struct(*[F.col(c) for c in order])
+    if valid is not None:
+        ordering = F.when(valid, ordering)
+    last = F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_last")
+    out = df.groupBy(*key).agg(last).where(F.col("_last").isNotNull())
+    return out.select(*key, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+def is_complete(required: Sequence[str] = (KEY, "created_date")) -> Column:
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def clean_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -105,8 +119,8 @@ def clean_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     keep = list(keep)
     arrival = [c for c in ARRIVAL if c not in keep]
     conformed = conform_schema(raw, keep=keep + arrival)
-    coerced = drop_incomplete(coerce_fields(conformed))
-    last = keep_last_arrival(coerced, key=keep + [KEY], order=arrival)
+    coerced = coerce_fields(conformed)
+    last = keep_last_arrival(coerced, key=keep + [KEY], order=arrival, valid=is_complete())
     return last.select(*keep, *REQUEST_FIELDS)
 
 

@@ -195,7 +195,7 @@ def long_report(reports: dict[str, DataFrame], anchor: Column) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect, over a view named stored_requests) stating what the reports
+# SQL (DuckDB dialect, over a view named stored_requests) stating what the reports
 # return; the tests compare each report with it.
 _ANCHOR = "(SELECT max(request_date) FROM stored_requests)"
 

@@ -69,6 +69,10 @@ class RunPaths:
     def run_counts(self) -> str:
         return f"{self.root}/run_counts"
 
+    @property
+    def staging(self) -> str:
+        return f"{self.root}/staging"
+
 
 def run_dates(pages: DataFrame) -> list[dt.date]:
     """The UTC dates of the logged pulls (each run's earliest fetch), in order."""
@@ -115,8 +119,14 @@ def incremental_run(
     )
     coerced = clean.coerce_fields(clean.conform_schema(landed, keep=["run_id", "_seq", "feed"]))
     fresh = marks.incremental_filter(clean.drop_incomplete(coerced), current)
-
+    # The day's new records feed the quality report, the merge, the marks and the audit;
+    # staging them once cuts the lineage so none of those recomputes parsing and filtering.
+    staged = f"{paths.staging}/{run_date.isoformat()}"
+    fresh.write.mode("overwrite").parquet(f"{staged}/fresh")
+    fresh = spark.read.parquet(f"{staged}/fresh")
     per_feed = clean.keep_last_arrival(fresh, key=["feed", "unique_key"]).select("feed", *REQUEST_FIELDS)
+    per_feed.write.mode("overwrite").parquet(f"{staged}/per_feed")
+    per_feed = spark.read.parquet(f"{staged}/per_feed")
     report = quality.quality_report(per_feed, ["feed"], feeds)
     report.withColumn("run_date", F.lit(run_date)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from civicflow.operators import analytics
@@ -11,6 +13,8 @@ def spark_read(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.parquet(path)
 
 
+PARALLEL_WRITES = 4
+
 REPORTS = {
     "daily_metrics": analytics.daily_metrics,
     "top_complaints": analytics.top_complaints,
@@ -25,12 +29,24 @@ def write_reports(stored: DataFrame, out: str, verdict: str | None, run_ts=None)
     report table and (when given) the run's PASS/FAIL verdict under ``out``.
 
     Every report is a small result (at most a few hundred rows), so each is written as one
-    file; the inputs are read once per report with partition pruning on the date.
+    file. The independent writes are submitted from a few threads so that their Spark jobs
+    run side by side; each reads only the dates it needs (partition pruning on the date).
     """
-    for name, report in REPORTS.items():
-        report(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
-    write_metrics_csv(analytics.daily_metrics(stored), f"{out}/latest_metrics_csv")
-    analytics.chart_series(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/chart_series")
+    writes = [
+        lambda name=name, report=report: report(stored).coalesce(1).write.mode("overwrite").parquet(
+            f"{out}/{name}"
+        )
+        for name, report in REPORTS.items()
+    ]
+    writes.append(lambda: write_metrics_csv(analytics.daily_metrics(stored), f"{out}/latest_metrics_csv"))
+    writes.append(
+        lambda: analytics.chart_series(stored).coalesce(1).write.mode("overwrite").parquet(
+            f"{out}/chart_series"
+        )
+    )
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     written = {name: spark_read(stored, f"{out}/{name}") for name in REPORTS}
     analytics.long_report(written, analytics.anchor_date(stored)).coalesce(1).write.mode(
         "overwrite"

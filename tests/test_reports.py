@@ -1,4 +1,4 @@
-"""Reports against their reference SQL run by DuckDB on the same tables."""
+"""Reports against the SQL that states them, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -72,3 +72,87 @@ def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
         *RUN, "column", F.col("violations").cast("bigint"), "passed",
         F.when(~F.col("passed"), F.col("failure")).alias("message"),
     )
+
+
+# SQL (DuckDB dialect, over a view named raw_requests) stating the per-run quality reports.
+def _report_sql(batch: str) -> str:
+    """The ordered five-rule report per run over ``batch`` (run_id, unique_key, created_date,
+    borough), with every run of raw_requests reported."""
+    accepted = "('BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND')"
+    stats = (
+        "SELECT run_id, count(*) AS n, count(*) FILTER (WHERE unique_key IS NULL) AS nk, "
+        "count(*) - count(DISTINCT unique_key) - CASE WHEN count(*) FILTER (WHERE unique_key IS NULL) > 0 "
+        "THEN 1 ELSE 0 END AS dup, count(*) FILTER (WHERE created_date IS NULL) AS nc, "
+        f"count(*) FILTER (WHERE borough IS NOT NULL AND borough NOT IN {accepted}) AS bb "
+        f"FROM ({batch}) GROUP BY run_id"
+    )
+    c = (
+        "SELECT r.run_id, coalesce(n, 0) AS n, coalesce(nk, 0) AS nk, coalesce(dup, 0) AS dup, "
+        f"coalesce(nc, 0) AS nc, coalesce(bb, 0) AS bb FROM (SELECT DISTINCT run_id FROM raw_requests) r "
+        f"LEFT JOIN ({stats}) s ON r.run_id = s.run_id"
+    )
+    rules = [
+        (1, "not_empty", "CASE WHEN n = 0 THEN 1 ELSE 0 END", "No rows returned from incremental API pull."),
+        (2, "unique_key_not_null", "nk", "unique_key contains null values."),
+        (3, "unique_key_unique", "dup", "unique_key contains duplicates."),
+        (4, "created_date_not_null", "nc", "created_date contains null values."),
+        (5, "borough_accepted_values", "bb", "borough contains unexpected values."),
+    ]
+    union = " UNION ALL ".join(
+        f"SELECT run_id, {o} AS ordinal, '{r}' AS rule, CAST({v} AS BIGINT) AS violations, '{m}' AS msg, n FROM c"
+        for o, r, v, m in rules
+    )
+    return (
+        f"WITH c AS ({c}) SELECT run_id, CAST(ordinal AS INTEGER) AS ordinal, rule, violations, "
+        "violations = 0 AS passed, CASE WHEN violations > 0 THEN msg END AS message "
+        f"FROM ({union}) WHERE n > 0 OR ordinal = 1"
+    )
+
+
+def _coerced(source: str) -> str:
+    from civicflow.jobs.cleaning import _key_sql, _stamp_sql, _strip_sql
+
+    return (
+        f"SELECT run_id, _seq, {_key_sql('unique_key')} AS unique_key, "
+        f"{_stamp_sql('created_date')} AS created_date, {_strip_sql('borough')} AS borough FROM {source}"
+    )
+
+
+_RUN_BATCHES = (
+    f"SELECT run_id, unique_key, created_date, borough FROM ({_coerced('(SELECT DISTINCT * FROM raw_requests)')}) "
+    "WHERE unique_key IS NOT NULL AND created_date IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY run_id, unique_key ORDER BY _seq DESC) = 1"
+)
+
+DQ_REPORT_SQL = _report_sql(_RUN_BATCHES)
+
+DQ_REPORT_BEFORE_CLEAN_SQL = _report_sql(
+    f"SELECT run_id, unique_key, created_date, borough FROM ({_coerced('raw_requests')})"
+)
+
+DQ_NOT_EMPTY_SQL = (
+    f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) WHERE rule = 'not_empty'"
+)
+
+DQ_UNIQUE_SQL = (
+    f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) WHERE rule = 'unique_key_unique'"
+)
+
+DQ_ACCEPTED_VALUES_SQL = (
+    f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) "
+    "WHERE rule = 'borough_accepted_values'"
+)
+
+_NULL_COUNTS = (
+    "SELECT r.run_id, coalesce(s.nk, 0) AS nk, coalesce(s.nc, 0) AS nc "
+    "FROM (SELECT DISTINCT run_id FROM raw_requests) r "
+    "LEFT JOIN (SELECT run_id, count(*) FILTER (WHERE unique_key IS NULL) AS nk, "
+    f"count(*) FILTER (WHERE created_date IS NULL) AS nc FROM ({_RUN_BATCHES}) GROUP BY run_id) s "
+    "ON r.run_id = s.run_id"
+)
+
+DQ_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT run_id, '{name}' AS \"column\", CAST({v} AS BIGINT) AS violations, {v} = 0 AS passed, "
+    f"CASE WHEN {v} > 0 THEN '{name} contains null values.' END AS message FROM ({_NULL_COUNTS})"
+    for name, v in (("unique_key", "nk"), ("created_date", "nc"))
+)

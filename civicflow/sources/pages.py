@@ -208,3 +208,62 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     records = join_small(records, landing, "run_id")
     cols = ["run_id", "feed", "run_date", "_seq"] + REQUEST_FIELDS
     return records.select(*cols), runs.select("run_id", "feed", "run_date")
+
+
+# SQL (DuckDB dialect, over a view named api_pages) stating what the page-log jobs return.
+_ROW_ARRAY_SQL = (
+    "CASE WHEN NOT json_valid(payload) THEN NULL "
+    "WHEN json_type(payload) = 'ARRAY' THEN payload::JSON "
+    + " ".join(
+        f"WHEN json_type(payload) = 'OBJECT' AND json_type(payload, '$.{m}') = 'ARRAY' "
+        f"THEN json_extract(payload, '$.{m}')"
+        for m in ENVELOPE_MEMBERS
+    )
+    + " END"
+)
+
+_PARSED_SQL = (
+    "SELECT run_id, feed, page, page_size, fetched_at, length(payload) AS body_chars, "
+    "NOT json_valid(payload) AS malformed, rows_json IS NOT NULL AS has_row_array, "
+    "coalesce(list_filter(json_extract(rows_json, '$[*]'), lambda x: json_type(x) = 'OBJECT'), []) AS objects "
+    f"FROM (SELECT *, {_ROW_ARRAY_SQL} AS rows_json FROM (SELECT DISTINCT * FROM api_pages))"
+)
+
+_ACCEPTED_SQL = (
+    "SELECT *, page = row_number() OVER w AND page <= 5 AND "
+    "coalesce(sum(CASE WHEN object_rows = page_size AND NOT malformed THEN 0 ELSE 1 END) OVER ("
+    "PARTITION BY run_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS accepted "
+    f"FROM (SELECT *, CAST(len(objects) AS INTEGER) AS object_rows FROM ({_PARSED_SQL})) "
+    "WINDOW w AS (PARTITION BY run_id ORDER BY page)"
+)
+
+PAGED_API_SCAN_SQL = (
+    "SELECT run_id, feed, page, CASE WHEN malformed THEN 0 ELSE object_rows END AS object_rows, malformed "
+    f"FROM ({_ACCEPTED_SQL}) WHERE accepted"
+)
+
+BAD_PAGES_SQL = (
+    "SELECT run_id, feed, page, CASE WHEN malformed THEN 'malformed' ELSE 'no_row_array' END AS reason, "
+    f"CAST(body_chars AS BIGINT) AS body_chars FROM ({_PARSED_SQL}) WHERE malformed OR NOT has_row_array"
+)
+
+API_PAGE_AUDIT_SQL = (
+    "SELECT run_id, any_value(feed) AS feed, CAST(count(*) AS INTEGER) AS pages_logged, "
+    "CAST(count(*) FILTER (WHERE accepted) AS INTEGER) AS pages_accepted, "
+    "CASE WHEN bool_or(accepted AND malformed) THEN 0 ELSE "
+    "CAST(coalesce(sum(object_rows) FILTER (WHERE accepted AND NOT malformed), 0) AS BIGINT) END AS records, "
+    "coalesce(bool_or(accepted AND page = 5 AND NOT malformed AND object_rows = page_size), false) AS capped, "
+    "coalesce(bool_or(accepted AND malformed), false) AS aborted, "
+    "CAST(count(*) - count(*) FILTER (WHERE accepted) AS INTEGER) AS ignored_pages "
+    f"FROM ({_ACCEPTED_SQL}) GROUP BY run_id"
+)
+
+_FIELD_LIST = ", ".join(f"json_extract_string(rec, '$.{c}') AS {c}" for c in REQUEST_FIELDS)
+
+RAW_RECORD_SCAN_SQL = (
+    f"SELECT run_id, page, CAST(page_offset + position AS BIGINT) AS _seq, {_FIELD_LIST} FROM ("
+    "SELECT run_id, page, unnest(objects) AS rec, unnest(range(len(objects))) AS position, "
+    "coalesce(sum(len(objects)) OVER (PARTITION BY run_id ORDER BY page "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS page_offset "
+    f"FROM ({_PARSED_SQL}))"
+)

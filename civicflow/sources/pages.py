@@ -156,12 +156,17 @@ def _page_offsets(stats: DataFrame) -> DataFrame:
     return stats.withColumn("_offset", F.coalesce(F.sum("object_rows").over(run), F.lit(0)).cast("bigint"))
 
 
-def records_of(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
+def records_of(parsed: DataFrame, offsets: DataFrame, offset_rows: int | None = None) -> DataFrame:
     """Explode pages into records with ``_seq`` = page offset + position in the page.
 
     ``offsets`` is small (one row per page) and is joined by broadcast when it fits.
     """
-    keyed = join_small(parsed.select("run_id", "page", "objects"), offsets.select("run_id", "page", "_offset"), PAGE_ID)
+    keyed = join_small(
+        parsed.select("run_id", "page", "objects"),
+        offsets.select("run_id", "page", "_offset"),
+        PAGE_ID,
+        small_rows=offset_rows,
+    )
     exploded = keyed.select(
         "run_id", "page", "_offset", F.posexplode("objects").alias("position", "_record")
     )
@@ -201,11 +206,13 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     latest = runs.groupBy("feed", "run_date").agg(F.max("run_id").alias("run_id"))
     runs = runs.join(latest, ["feed", "run_date", "run_id"], "left_semi")
     landing = runs.where(~F.col("aborted")).select("run_id", "feed", "run_date")
+    pages_logged = stats.count()
     accepted = stats.where("accepted").join(landing.select("run_id"), "run_id", "left_semi")
     offsets = _page_offsets(accepted)
-    # The inner join with the accepted pages' offsets keeps only accepted pages.
-    records = records_of(parsed, offsets)
-    records = join_small(records, landing, "run_id")
+    # The inner join with the accepted pages' offsets keeps only accepted pages. Both small
+    # sides have at most one row per logged page, a bound already counted.
+    records = records_of(parsed, offsets, pages_logged)
+    records = join_small(records, landing, "run_id", small_rows=pages_logged)
     cols = ["run_id", "feed", "run_date", "_seq"] + REQUEST_FIELDS
     return records.select(*cols), runs.select("run_id", "feed", "run_date")
 

@@ -81,10 +81,11 @@ def apply_batch(
     staged_path = f"{paths.root}/batches/batch_id={batch_id}"
     last.write.mode("overwrite").parquet(staged_path)
     last = spark.read.parquet(staged_path)
+    staged_rows = last.count()
 
     if path_has_files(spark, paths.applied):
         applied = spark.read.parquet(paths.applied).where(F.col("batch_id") != batch_id)
-        earlier = join_small(applied, last.select(KEY), KEY, "left_semi").groupBy(KEY).agg(
+        earlier = join_small(applied, last.select(KEY), KEY, "left_semi", small_rows=staged_rows).groupBy(KEY).agg(
             F.max(F.struct(*ARRIVAL)).alias("_applied")
         )
         last = last.join(earlier, KEY, "left").where(
@@ -116,7 +117,7 @@ def merge_raw_stream(
     raw_dir: str,
     table: RequestTable,
     paths: StreamPaths,
-    files_per_batch: int = 4,
+    files_per_batch: int = 8,
     stop_in_batch: int | None = None,
     clock=lambda: dt.datetime.now(dt.timezone.utc),
 ) -> None:

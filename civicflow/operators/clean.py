@@ -133,9 +133,9 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct raw row that cleaning discards, with the reason.
 
     ``null_key`` and ``null_created`` come from the coercions; ``superseded`` marks a valid row
-    whose key has a later valid arrival. The per-key survivor is found by an aggregate and
-    joined back on the key, so a hot key is split by adaptive skew-join handling instead of
-    being sorted in one task by a window.
+    whose key has a later valid arrival. The survivor of each key comes from the same
+    map-side-combining aggregate as cleaning, and is joined back on the key; a hot key is
+    split by adaptive skew-join handling rather than sorted in one task by a window.
     """
     rows = distinct_arrivals(raw).select(
         "run_id",
@@ -145,23 +145,19 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
         parse_integral_long(KEY).alias(KEY),
         parse_iso_timestamp("created_date").alias("created_date"),
     )
-    valid = rows.where(F.col(KEY).isNotNull() & F.col("created_date").isNotNull())
-    survivors = valid.groupBy(KEY).agg(F.max(F.struct("run_id", "_seq")).alias("_last"))
-    superseded = (
-        valid.join(survivors, KEY)
-        .where(F.struct("run_id", "_seq") != F.col("_last"))
-        .select("run_id", "_seq", "feed", "raw_key", F.lit("superseded").alias("reason"))
+    arrival = F.struct("run_id", "_seq")
+    survivors = rows.groupBy(KEY).agg(
+        F.max_by(arrival, F.when(is_complete(), arrival)).alias("_last")
+    ).where(F.col("_last").isNotNull())
+    reason = (
+        F.when(F.col(KEY).isNull(), F.lit("null_key"))
+        .when(F.col("created_date").isNull(), F.lit("null_created"))
+        .when(arrival != F.col("_last"), F.lit("superseded"))
     )
-    incomplete = rows.where(F.col(KEY).isNull() | F.col("created_date").isNull()).select(
-        "run_id",
-        "_seq",
-        "feed",
-        "raw_key",
-        F.when(F.col(KEY).isNull(), F.lit("null_key")).otherwise(F.lit("null_created")).alias(
-            "reason"
-        ),
+    joined = rows.join(survivors, KEY, "left")
+    return joined.select("run_id", "_seq", "feed", "raw_key", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
-    return incomplete.unionByName(superseded)
 
 
 def repeat_arrivals(raw: DataFrame) -> DataFrame:

@@ -49,6 +49,17 @@ def _ddl_columns(schema=STORED_SCHEMA) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (date, key) before a date-partitioned write.
+
+    Each task then holds a contiguous range of dates, so a date is written as a few files
+    rather than one per task, and a date holding a large share of the rows is still split
+    across tasks by key.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, DATE, "unique_key")
+
+
 @dataclass
 class MergeOutcome:
     """What an upsert did: rows submitted and the dates rewritten or dropped."""
@@ -105,7 +116,7 @@ class RequestTable:
     def load_snapshot(self, snapshot: DataFrame) -> "RequestTable":
         """Replace the table's content with ``snapshot`` (a Parquet export of the table)."""
         self.create()
-        self._overwrite_dynamic(snapshot.select(*STORED_COLUMNS))
+        self._overwrite_dynamic(_clustered(snapshot.select(*STORED_COLUMNS)))
         return self
 
     def _overwrite_dynamic(self, rows: DataFrame) -> None:
@@ -145,7 +156,7 @@ class RequestTable:
         rewrite = sorted(r[0] for r in dates.collect())
         old_rows = target.where(F.col(DATE).isin(rewrite))
         merged = merge_rows(old_rows, staged, target, run_ts, submitted)
-        merged.write.partitionBy(DATE).parquet(f"{staging}/dates")
+        _clustered(merged).write.partitionBy(DATE).parquet(f"{staging}/dates")
         written = spark.read.parquet(f"{staging}/dates")
         kept = {r[0] for r in written.select(DATE).distinct().collect()}
         self._overwrite_dynamic(written)

@@ -92,3 +92,29 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report_long").select(
         "report", "request_date", "label", "measure", F.col("value").cast("bigint")
     )
+
+
+# SQL (DuckDB dialect, over a view named stored_requests) stating the export and CSV jobs.
+def _iso_sql(c: str) -> str:
+    utc = f"timezone('UTC', {c})"
+    return (
+        f"strftime({utc}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us({c}) % 1000000 <> 0 "
+        f"THEN '.' || strftime({utc}, '%f') ELSE '' END || '+00:00'"
+    )
+
+
+ENCODE_FOR_STORAGE_SQL = (
+    f"SELECT unique_key, {_iso_sql('created_date')} AS created_date, {_iso_sql('closed_date')} AS closed_date, "
+    "agency, agency_name, complaint_type, descriptor, status, borough, incident_zip, "
+    "CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude, "
+    "CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude, "
+    f"{_iso_sql('loaded_at')} AS loaded_at, strftime(request_date, '%Y-%m-%d') AS request_date "
+    "FROM stored_requests"
+)
+
+METRICS_CSV_SQL = (
+    "SELECT strftime(request_date, '%Y-%m-%d') AS request_date, CAST(count(*) AS VARCHAR) AS total_requests, "
+    "CAST(count(*) FILTER (WHERE status = 'Closed') AS VARCHAR) AS closed_requests, "
+    "CAST(count(*) FILTER (WHERE status <> 'Closed') AS VARCHAR) AS open_requests "
+    "FROM stored_requests GROUP BY request_date ORDER BY request_date DESC LIMIT 7"
+)

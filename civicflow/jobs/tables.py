@@ -102,3 +102,71 @@ __all__ = [
     "create_table", "upsert", "upsert_changes", "upsert_touched_dates", "refreshed_daily_metrics",
     "refreshed_top_complaints", "rebuild_from_raw", "raw_landing", "load_raw_run_date",
 ]
+
+
+# SQL (DuckDB dialect, over views stored_requests and raw_requests) stating what the table
+# jobs return, with the merge run time 2026-04-02T11:00:00Z.
+def _merge_sql() -> tuple[str, str]:
+    from civicflow.jobs.cleaning import CLEAN_REQUESTS_SQL
+
+    run_ts = "TIMESTAMPTZ '2026-04-02 11:00:00+00:00'"
+    cols = ("unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor, "
+            "status, borough, incident_zip, latitude, longitude")
+    merged = (
+        f"SELECT {cols}, loaded_at, request_date FROM stored_requests "
+        f"WHERE unique_key NOT IN (SELECT unique_key FROM ({CLEAN_REQUESTS_SQL})) UNION ALL "
+        + "SELECT " + ", ".join(f"b.{c.strip()}" for c in cols.split(","))
+        + f", coalesce(s.loaded_at, {run_ts}) AS loaded_at, "
+        f"CAST(timezone('UTC', b.created_date) AS DATE) AS request_date FROM ({CLEAN_REQUESTS_SQL}) b "
+        "LEFT JOIN stored_requests s ON b.unique_key = s.unique_key"
+    )
+    return merged, CLEAN_REQUESTS_SQL
+
+
+_MERGED_SQL, _BATCH_SQL = _merge_sql()
+
+UPSERT_SQL = _MERGED_SQL
+
+CREATE_TABLE_SQL = "SELECT * FROM stored_requests"
+
+UPSERT_CHANGES_SQL = (
+    "SELECT b.unique_key, CASE WHEN s.unique_key IS NULL THEN 'insert' ELSE 'update' END AS action, "
+    "s.request_date AS old_date, CAST(timezone('UTC', b.created_date) AS DATE) AS new_date, "
+    "coalesce(s.request_date <> CAST(timezone('UTC', b.created_date) AS DATE), false) AS moved "
+    f"FROM ({_BATCH_SQL}) b LEFT JOIN stored_requests s ON b.unique_key = s.unique_key"
+)
+
+UPSERT_TOUCHED_DATES_SQL = (
+    "WITH touched AS (SELECT CAST(timezone('UTC', created_date) AS DATE) AS request_date "
+    f"FROM ({_BATCH_SQL}) UNION SELECT s.request_date FROM stored_requests s "
+    f"WHERE s.unique_key IN (SELECT unique_key FROM ({_BATCH_SQL}))), "
+    "before AS (SELECT request_date, count(*) AS n FROM stored_requests GROUP BY request_date), "
+    f"after AS (SELECT request_date, count(*) AS n FROM ({_MERGED_SQL}) GROUP BY request_date) "
+    "SELECT t.request_date, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, "
+    "coalesce(a.n, 0) = 0 AS empty_after FROM touched t "
+    "LEFT JOIN before b ON t.request_date = b.request_date LEFT JOIN after a ON t.request_date = a.request_date"
+)
+
+REFRESHED_DAILY_METRICS_SQL = (
+    "SELECT request_date, count(*) AS total_requests, count(*) FILTER (WHERE status = 'Closed') "
+    "AS closed_requests, count(*) FILTER (WHERE status <> 'Closed') AS open_requests "
+    f"FROM ({_MERGED_SQL}) GROUP BY request_date ORDER BY request_date DESC LIMIT 7"
+)
+
+REFRESHED_TOP_COMPLAINTS_SQL = (
+    f"SELECT complaint_type, count(*) AS count FROM ({_MERGED_SQL}) "
+    f"WHERE request_date = (SELECT max(request_date) FROM ({_MERGED_SQL})) GROUP BY complaint_type "
+    "ORDER BY count DESC, complaint_type ASC NULLS FIRST LIMIT 10"
+)
+
+REBUILD_FROM_RAW_SQL = (
+    "SELECT *, TIMESTAMPTZ '2026-04-02 11:00:00+00:00' AS loaded_at, "
+    f"CAST(timezone('UTC', created_date) AS DATE) AS request_date FROM ({_BATCH_SQL})"
+)
+
+RAW_LANDING_SQL = (
+    "SELECT DISTINCT run_id, feed, run_date, _seq, unique_key, created_date, closed_date, agency, "
+    "agency_name, complaint_type, descriptor, status, borough, incident_zip, latitude, longitude, "
+    "resolution_description FROM raw_requests "
+    "WHERE (feed, run_date, run_id) IN (SELECT feed, run_date, max(run_id) FROM raw_requests GROUP BY feed, run_date)"
+)

@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from civicflow.jobs import cleaning, marks, pages, quality
+from civicflow.jobs import cleaning, marks, pages, quality, reports, tables
 from civicflow.sources import pages as page_log
 
 from conftest import duck
@@ -38,6 +38,16 @@ CASES = [
     (pages.bad_pages, page_log.BAD_PAGES_SQL),
     (pages.api_page_audit, page_log.API_PAGE_AUDIT_SQL),
     (pages.raw_record_scan, page_log.RAW_RECORD_SCAN_SQL),
+    (tables.upsert, tables.UPSERT_SQL),
+    (tables.create_table, tables.CREATE_TABLE_SQL),
+    (tables.upsert_changes, tables.UPSERT_CHANGES_SQL),
+    (tables.upsert_touched_dates, tables.UPSERT_TOUCHED_DATES_SQL),
+    (tables.refreshed_daily_metrics, tables.REFRESHED_DAILY_METRICS_SQL),
+    (tables.refreshed_top_complaints, tables.REFRESHED_TOP_COMPLAINTS_SQL),
+    (tables.rebuild_from_raw, tables.REBUILD_FROM_RAW_SQL),
+    (tables.raw_landing, tables.RAW_LANDING_SQL),
+    (reports.encode_for_storage, reports.ENCODE_FOR_STORAGE_SQL),
+    (reports.metrics_csv, reports.METRICS_CSV_SQL),
 ]
 
 

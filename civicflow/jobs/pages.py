@@ -59,3 +59,52 @@ def land_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 def clean_api_records(spark: SparkSession, folder: str) -> DataFrame:
     _, landed = _land(spark, folder)
     return clean.clean_requests(landed)
+
+
+# SQL (DuckDB dialect, over a view named api_pages) stating the landing jobs' results.
+_RUNS_SQL = (
+    "SELECT run_id, any_value(feed) AS feed, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS run_date, "
+    f"coalesce(bool_or(accepted AND malformed), false) AS aborted FROM ({page_log._ACCEPTED_SQL}) GROUP BY run_id"
+)
+
+_LATEST_RUNS_SQL = (
+    f"SELECT * FROM ({_RUNS_SQL}) WHERE (feed, run_date, run_id) IN "
+    f"(SELECT feed, run_date, max(run_id) FROM ({_RUNS_SQL}) GROUP BY feed, run_date)"
+)
+
+
+def landed_sql(runs_filter: str = "true") -> str:
+    """Records landed by the latest, non-aborted run of each feed and date (``runs_filter``
+    narrows the runs, e.g. to one run date)."""
+    fields = ", ".join(f"json_extract_string(rec, '$.{c}') AS {c}" for c in page_log.REQUEST_FIELDS)
+    accepted = (
+        "SELECT a.run_id, a.page, a.objects, coalesce(sum(len(a.objects)) OVER (PARTITION BY a.run_id "
+        "ORDER BY a.page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS page_offset "
+        f"FROM ({page_log._ACCEPTED_SQL}) a JOIN ({_LATEST_RUNS_SQL}) l ON a.run_id = l.run_id "
+        f"WHERE a.accepted AND NOT l.aborted AND {runs_filter}"
+    )
+    exploded = (
+        "SELECT run_id, page, page_offset, unnest(objects) AS rec, unnest(range(len(objects))) AS position "
+        f"FROM ({accepted})"
+    )
+    return (
+        "SELECT p.run_id, l.feed, l.run_date, CAST(p.page_offset + p.position AS BIGINT) AS _seq, "
+        f"{fields} FROM ({exploded}) p JOIN ({_LATEST_RUNS_SQL}) l ON p.run_id = l.run_id"
+    )
+
+
+LAND_API_PAGES_SQL = landed_sql()
+
+
+def _clean_of(source: str) -> str:
+    from civicflow.jobs.cleaning import _COERCED_FIELDS
+
+    return (
+        "SELECT unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor, "
+        f"status, borough, incident_zip, latitude, longitude FROM (SELECT run_id, _seq, {_COERCED_FIELDS} "
+        f"FROM ({source})) WHERE unique_key IS NOT NULL AND created_date IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY run_id DESC, _seq DESC) = 1"
+    )
+
+
+CLEAN_API_RECORDS_SQL = _clean_of(LAND_API_PAGES_SQL)

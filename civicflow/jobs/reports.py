@@ -118,3 +118,10 @@ METRICS_CSV_SQL = (
     "CAST(count(*) FILTER (WHERE status <> 'Closed') AS VARCHAR) AS open_requests "
     "FROM stored_requests GROUP BY request_date ORDER BY request_date DESC LIMIT 7"
 )
+
+ORDERED_PAGE_SQL = (
+    "SELECT CAST(floor(position / 50000) AS INTEGER) AS page, position, unique_key, created_date, "
+    "closed_date, agency, agency_name, complaint_type, descriptor, status, borough, incident_zip, latitude, "
+    "longitude, loaded_at, request_date FROM (SELECT row_number() OVER (ORDER BY created_date, unique_key) - 1 "
+    "AS position, * FROM stored_requests) WHERE position < 250000"
+)

@@ -87,3 +87,55 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "run_counts") + "/run_counts"
     write_run_counts(counts, path)
     return spark.read.parquet(path).select("run_id", "feed", "run_date", "pulled", "upserted", "verdict")
+
+
+# SQL (DuckDB dialect, over views api_pages, load_state, stored_requests and raw_requests)
+# stating the results of the first daily run (2026-04-02 at 11:00 UTC) and the run audit.
+def _daily_run_sql() -> str:
+    from civicflow.jobs.cleaning import _COERCED_FIELDS
+    from civicflow.jobs.marks import NORMALIZE_WATERMARK_SQL
+    from civicflow.jobs.pages import landed_sql
+
+    landed = landed_sql("l.run_date = DATE '2026-04-02'")
+    coerced = f"SELECT run_id, _seq, feed, {_COERCED_FIELDS} FROM ({landed})"
+    marked = (
+        f"SELECT c.* FROM ({coerced}) c LEFT JOIN ({NORMALIZE_WATERMARK_SQL}) m ON c.feed = m.feed "
+        "WHERE c.created_date > coalesce(m.watermark, TIMESTAMPTZ '2026-04-01 11:00:00+00:00')"
+    )
+    cols = ("unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor, "
+            "status, borough, incident_zip, latitude, longitude")
+    batch = (
+        f"SELECT {cols} FROM ({marked}) WHERE unique_key IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY run_id DESC, _seq DESC) = 1"
+    )
+    return (
+        f"SELECT {cols}, loaded_at, request_date FROM stored_requests "
+        f"WHERE unique_key NOT IN (SELECT unique_key FROM ({batch})) UNION ALL "
+        + "SELECT " + ", ".join(f"b.{c.strip()}" for c in cols.split(","))
+        + ", coalesce(s.loaded_at, TIMESTAMPTZ '2026-04-02 11:00:00+00:00') AS loaded_at, "
+        f"CAST(timezone('UTC', b.created_date) AS DATE) AS request_date FROM ({batch}) b "
+        "LEFT JOIN stored_requests s ON b.unique_key = s.unique_key"
+    )
+
+
+INCREMENTAL_RUN_SQL = _daily_run_sql()
+
+RESUME_AFTER_FAILURE_SQL = INCREMENTAL_RUN_SQL
+
+
+def _run_counts_sql() -> str:
+    from civicflow.jobs.quality import DQ_REPORT_SQL, _RUN_BATCHES
+
+    return (
+        "SELECT r.run_id, r.feed, r.run_date, r.pulled, coalesce(u.upserted, 0) AS upserted, "
+        "CASE WHEN v.ok THEN 'PASS' ELSE 'FAIL' END AS verdict FROM ("
+        "SELECT run_id, any_value(feed) AS feed, any_value(run_date) AS run_date, count(*) AS pulled "
+        "FROM (SELECT DISTINCT * FROM raw_requests) GROUP BY run_id) r "
+        f"LEFT JOIN (SELECT run_id, count(*) AS upserted FROM ({_RUN_BATCHES}) GROUP BY run_id) u "
+        "ON r.run_id = u.run_id "
+        f"LEFT JOIN (SELECT run_id, bool_and(passed) AS ok FROM ({DQ_REPORT_SQL}) GROUP BY run_id) v "
+        "ON r.run_id = v.run_id"
+    )
+
+
+RUN_COUNTS_SQL = _run_counts_sql()

@@ -170,3 +170,21 @@ RAW_LANDING_SQL = (
     "resolution_description FROM raw_requests "
     "WHERE (feed, run_date, run_id) IN (SELECT feed, run_date, max(run_id) FROM raw_requests GROUP BY feed, run_date)"
 )
+
+def _load_day_sql() -> str:
+    from civicflow.jobs.pages import _clean_of
+
+    batch = _clean_of(f"SELECT * FROM ({RAW_LANDING_SQL}) WHERE run_date = DATE '2026-03-19'")
+    return (
+        "SELECT unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor, "
+        "status, borough, incident_zip, latitude, longitude, loaded_at, request_date FROM stored_requests "
+        f"WHERE unique_key NOT IN (SELECT unique_key FROM ({batch})) UNION ALL "
+        "SELECT b.unique_key, b.created_date, b.closed_date, b.agency, b.agency_name, b.complaint_type, "
+        "b.descriptor, b.status, b.borough, b.incident_zip, b.latitude, b.longitude, "
+        "coalesce(s.loaded_at, TIMESTAMPTZ '2026-03-19 11:00:00+00:00') AS loaded_at, "
+        f"CAST(timezone('UTC', b.created_date) AS DATE) AS request_date FROM ({batch}) b "
+        "LEFT JOIN stored_requests s ON b.unique_key = s.unique_key"
+    )
+
+
+LOAD_RAW_RUN_DATE_SQL = _load_day_sql()

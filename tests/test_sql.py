@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from civicflow.jobs import cleaning, marks, pages, quality, reports, tables
+from civicflow.jobs import cleaning, marks, pages, quality, reports, runs, tables
 from civicflow.sources import pages as page_log
 
 from conftest import duck
@@ -48,6 +48,12 @@ CASES = [
     (tables.raw_landing, tables.RAW_LANDING_SQL),
     (reports.encode_for_storage, reports.ENCODE_FOR_STORAGE_SQL),
     (reports.metrics_csv, reports.METRICS_CSV_SQL),
+    (reports.ordered_page, reports.ORDERED_PAGE_SQL),
+    (pages.land_api_pages, pages.LAND_API_PAGES_SQL),
+    (pages.clean_api_records, pages.CLEAN_API_RECORDS_SQL),
+    (tables.load_raw_run_date, tables.LOAD_RAW_RUN_DATE_SQL),
+    (runs.run_counts, runs.RUN_COUNTS_SQL),
+    (runs.incremental_run, runs.INCREMENTAL_RUN_SQL),
 ]
 
 

@@ -18,7 +18,7 @@ from civicflow.plans.daily import (
     run_dates,
     write_run_counts,
 )
-from civicflow.plans.state import MarkStore, _version
+from civicflow.plans.state import MarkStore, version_of
 from civicflow.session import prepare, table, work_dir
 from civicflow.tables import RequestTable
 
@@ -64,7 +64,7 @@ def catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def catch_up_marks(spark: SparkSession, folder: str) -> DataFrame:
     _, paths, _ = _catch_up(spark, folder, "catch_up_marks")
-    seed_version = _version(run_time(FIRST_PULL_DAY) - dt.timedelta(days=1))
+    seed_version = version_of(run_time(FIRST_PULL_DAY) - dt.timedelta(days=1))
     return marks_history(MarkStore(spark, paths.marks), since_version=seed_version)
 
 

@@ -249,3 +249,27 @@ UNEXPECTED_BOROUGHS_SQL = (
     "SELECT borough, count(*) AS count FROM stored_requests WHERE borough IS NOT NULL AND "
     "borough NOT IN ('BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND') GROUP BY borough"
 )
+
+DAILY_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT 'daily_metrics' AS report, request_date, CAST(NULL AS VARCHAR) AS label, '{m}' AS measure, "
+        f"{m} AS value FROM ({DAILY_METRICS_SQL})"
+        for m in ("total_requests", "closed_requests", "open_requests")
+    ]
+    + [
+        f"SELECT '{name}' AS report, {_ANCHOR} AS request_date, {label} AS label, 'count' AS measure, "
+        f"count AS value FROM ({sql})"
+        for name, label, sql in (
+            ("top_complaints", "complaint_type", TOP_COMPLAINTS_SQL),
+            ("top_agencies", "agency_name", TOP_AGENCIES_SQL),
+        )
+    ]
+    + [
+        f"SELECT '{name}' AS report, request_date, {label} AS label, 'count' AS measure, count AS value "
+        f"FROM ({sql})"
+        for name, label, sql in (
+            ("borough_trends", "borough", BOROUGH_TRENDS_SQL),
+            ("status_trends", "status", STATUS_TRENDS_SQL),
+        )
+    ]
+)

@@ -18,7 +18,7 @@ from civicflow.tables import path_has_files
 VERSION = "version"
 
 
-def _version(run_ts: dt.datetime) -> int:
+def version_of(run_ts: dt.datetime) -> int:
     return int(utc(run_ts).timestamp() * 1_000_000)
 
 
@@ -33,7 +33,7 @@ class MarkStore:
             "feed",
             "watermark",
             F.lit(utc(run_ts)).alias("updated_at"),
-            F.lit(_version(run_ts)).cast("bigint").alias(VERSION),
+            F.lit(version_of(run_ts)).cast("bigint").alias(VERSION),
         )
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             VERSION

@@ -120,16 +120,20 @@ def merge_raw_stream(
     files_per_batch: int = 8,
     stop_in_batch: int | None = None,
     clock=lambda: dt.datetime.now(dt.timezone.utc),
+    newest_first: bool = False,
 ) -> None:
     """Process every raw-layer file not yet seen, then stop.
 
     ``stop_in_batch`` makes that micro-batch stop after merging into the table and before
     writing its arrival log, as a crash would; the stream then ends with ``StopStream``.
+    ``newest_first`` takes the newest files first, so later runs can be merged before
+    earlier ones; the arrival log keeps the result the same.
     """
     table.create()
     source = (
         spark.readStream.schema(RAW_LAYER_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", str(newest_first).lower())
         .json(raw_dir)
     )
 

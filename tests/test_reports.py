@@ -19,6 +19,7 @@ CASES = [
     ("borough_trends", analytics.BOROUGH_TRENDS_SQL),
     ("status_trends", analytics.STATUS_TRENDS_SQL),
     ("unexpected_boroughs", analytics.UNEXPECTED_BOROUGHS_SQL),
+    ("daily_report", analytics.DAILY_REPORT_SQL),
 ]
 
 

@@ -61,3 +61,23 @@ def test_stream_equals_one_merge_and_survives_a_restart(spark, small):
     assert _rows(restarted, NO_LOADED_AT) == _rows(expect, NO_LOADED_AT)
     old = {r["unique_key"]: r["loaded_at"] for r in stored.collect()}
     assert all(r["loaded_at"] == old[r["unique_key"]] for r in restarted.collect() if r["unique_key"] in old)
+
+
+def test_stream_result_does_not_depend_on_file_order(spark, small):
+    from civicflow.session import table, work_dir
+    from civicflow.sources.raw_layer import write_raw_layer
+    from civicflow.streaming.raw_stream import StreamPaths, merge_raw_stream
+    from civicflow.tables import RequestTable
+
+    stored = spark.read.parquet(f"{small}/stored_requests.parquet")
+    raw = table(spark, small, "raw_requests")
+    root = work_dir(spark, "stream-order")
+    # One file per run, landed in run order, then read newest first in small micro-batches.
+    for run in sorted(r[0] for r in raw.select("run_id").distinct().collect()):
+        part = raw.where(raw.run_id == run).coalesce(1)
+        write_raw_layer(part, part.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
+    target = RequestTable(spark, f"{root}/t").load_snapshot(stored)
+    merge_raw_stream(spark, f"{root}/raw", target, StreamPaths(f"{root}/s"), files_per_batch=5,
+                     newest_first=True)
+    expect = merge.merge_requests(stored, clean.clean_requests(raw), dt.datetime(2026, 4, 2, 11))
+    assert _rows(target.read(), NO_LOADED_AT) == _rows(expect, NO_LOADED_AT)

@@ -38,6 +38,10 @@ CASES = [
     (pages.bad_pages, page_log.BAD_PAGES_SQL),
     (pages.api_page_audit, page_log.API_PAGE_AUDIT_SQL),
     (pages.raw_record_scan, page_log.RAW_RECORD_SCAN_SQL),
+]
+
+# Jobs that write tables or compose whole runs: checked on the smallest tables only.
+WHOLE_RUN_CASES = [
     (tables.upsert, tables.UPSERT_SQL),
     (tables.create_table, tables.CREATE_TABLE_SQL),
     (tables.upsert_changes, tables.UPSERT_CHANGES_SQL),
@@ -74,3 +78,8 @@ def _rows(rows):
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     folder = f"{data_root}/{scale}"
     assert _rows(job(spark, folder).collect()) == _rows(duck(folder, sql))
+
+
+@pytest.mark.parametrize("job,sql", WHOLE_RUN_CASES, ids=[c[0].__name__ for c in WHOLE_RUN_CASES])
+def test_whole_run_matches_sql(spark, small, job, sql):
+    assert _rows(job(spark, small).collect()) == _rows(duck(small, sql))

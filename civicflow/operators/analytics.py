@@ -49,11 +49,14 @@ def daily_volume_history(stored: DataFrame) -> DataFrame:
     return stored.groupBy(DATE).agg(*status_counts(stored)).orderBy(DATE)
 
 
-def daily_metrics(stored: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """Total, closed and open counts for the ``days`` newest dates that have data."""
-    return (
-        stored.groupBy(DATE).agg(*status_counts(stored)).orderBy(F.desc(DATE)).limit(days)
-    )
+def daily_metrics(stored: DataFrame, days: int = REPORT_DAYS, newest=None) -> DataFrame:
+    """Total, closed and open counts for the ``days`` newest dates that have data.
+
+    ``newest``, when known (for instance from a partitioned table's metadata), lists a superset
+    of those dates, so only their partitions are read instead of every date.
+    """
+    rows = stored if newest is None else stored.where(F.col(DATE).isin(list(newest)))
+    return rows.groupBy(DATE).agg(*status_counts(rows)).orderBy(F.desc(DATE)).limit(days)
 
 
 def top_labels(

@@ -102,7 +102,10 @@ def apply_batch(
     _partitioned_overwrite(
         last.select(KEY, *ARRIVAL, F.lit(batch_id).cast("bigint").alias("batch_id")), paths.applied, "batch_id"
     )
-    analytics.daily_metrics(table.read()).coalesce(1).write.mode("overwrite").parquet(paths.metrics)
+    newest = table.newest_dates(analytics.REPORT_DAYS)
+    analytics.daily_metrics(table.read(), newest=newest).coalesce(1).write.mode("overwrite").parquet(
+        paths.metrics
+    )
     verdict = quality.verdicts(report, ["batch_id"]).first()["verdict"]
     pulled = rows.dropDuplicates(ARRIVAL).count()
     counts = spark.createDataFrame(

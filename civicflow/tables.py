@@ -108,6 +108,21 @@ class RequestTable:
         self._register()
         return self
 
+    def as_view(self, view: str = "service_requests") -> str:
+        """Expose the table to ``spark.sql`` under a plain view name; returns the name."""
+        self.read().createOrReplaceTempView(view)
+        return view
+
+    def newest_dates(self, n: int) -> list[dt.date]:
+        """The ``n`` newest dates of the table, from partition metadata alone (no data read).
+
+        Upserts drop dates left empty, so every partition holds rows and these are also the
+        newest dates with data.
+        """
+        self.create()
+        values = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return sorted(dt.date.fromisoformat(v) for v in values)[-n:] if n > 0 else []
+
     def read(self) -> DataFrame:
         self.create()
         self.spark.catalog.refreshTable(self.name)
@@ -135,6 +150,10 @@ class RequestTable:
             f"SELECT {cols} FROM {view}"
         )
         self.spark.catalog.dropTempView(view)
+        # The overwrite removed the date's files; this removes the date from the catalog too.
+        self.spark.sql(
+            f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({DATE} = DATE'{day.isoformat()}')"
+        )
 
     def upsert(self, batch: DataFrame, run_ts: dt.datetime) -> MergeOutcome:
         """Merge a clean batch (one row per key) into the table by key.

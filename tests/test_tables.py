@@ -90,3 +90,24 @@ def test_merge_frames_agree_with_table(spark, small):
 def test_table_schema_is_declared():
     assert [f.name for f in STORED_SCHEMA.fields] == STORED_COLUMNS
     assert STORED_COLUMNS[: len(REQUEST_FIELDS)] == REQUEST_FIELDS
+
+
+def test_newest_dates_come_from_partitions(spark):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    rows = [_row(k, dt.datetime(2026, 3, 1 + k, 9), "Open") for k in range(9)]
+    t.upsert(_batch(spark, rows), RUN1)
+    assert t.newest_dates(7) == [dt.date(2026, 3, d) for d in range(3, 10)]
+    # Moving the only row of the newest date away drops that date from the partitions.
+    t.upsert(_batch(spark, [_row(8, dt.datetime(2026, 3, 1, 9), "Open")]), RUN2)
+    assert t.newest_dates(2) == [dt.date(2026, 3, 7), dt.date(2026, 3, 8)]
+    from civicflow.operators import analytics
+
+    pruned = analytics.daily_metrics(t.read(), newest=t.newest_dates(7)).collect()
+    assert pruned == analytics.daily_metrics(t.read()).collect()
+
+
+def test_table_as_sql_view(spark):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    t.upsert(_batch(spark, [_row(1, dt.datetime(2026, 3, 1, 9), "Open")]), RUN1)
+    name = t.as_view("service_requests_test")
+    assert spark.sql(f"SELECT count(*) FROM {name} WHERE request_date = DATE'2026-03-01'").first()[0] == 1

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators import analytics, clean, marks, quality
@@ -185,8 +185,6 @@ def catch_up(
 
 def marks_history(store: MarkStore, since_version: int | None = None) -> DataFrame:
     """Per feed: the newest mark and the number of saved versions on which it moved."""
-    from pyspark.sql import Window
-
     hist = store.history()
     w = Window.partitionBy("feed").orderBy("version")
     moved = hist.withColumn("_prev", F.lag("watermark").over(w)).withColumn(

@@ -111,3 +111,17 @@ def test_table_as_sql_view(spark):
     t.upsert(_batch(spark, [_row(1, dt.datetime(2026, 3, 1, 9), "Open")]), RUN1)
     name = t.as_view("service_requests_test")
     assert spark.sql(f"SELECT count(*) FROM {name} WHERE request_date = DATE'2026-03-01'").first()[0] == 1
+
+
+def test_rebuild_equals_loading_runs_one_by_one(spark, small):
+    from civicflow.jobs import tables as table_jobs
+    from civicflow.operators import clean
+
+    raw = spark.read.parquet(f"{small}/raw_requests.parquet")
+    rebuilt = table_jobs.rebuild_from_raw(spark, small)
+    one_by_one = RequestTable(spark, work_dir(spark, "t")).create()
+    for run in sorted(r[0] for r in raw.select("run_id").distinct().collect()):
+        one_by_one.upsert(clean.clean_requests(raw.where(raw.run_id == run)), RUN2)
+    cols = [c for c in STORED_COLUMNS if c != "loaded_at"]
+    assert sorted(map(tuple, rebuilt.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, one_by_one.read().select(*cols).collect()), key=repr)

@@ -83,3 +83,19 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
 @pytest.mark.parametrize("job,sql", WHOLE_RUN_CASES, ids=[c[0].__name__ for c in WHOLE_RUN_CASES])
 def test_whole_run_matches_sql(spark, small, job, sql):
     assert _rows(job(spark, small).collect()) == _rows(duck(small, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_unwrap_envelope_matches_sql_as_parsed_json(spark, data_root, scale):
+    import json
+
+    folder = f"{data_root}/{scale}"
+    sql = (
+        "SELECT run_id, page, CAST(position AS INTEGER) AS position, CAST(rec AS VARCHAR) AS record FROM ("
+        "SELECT run_id, page, unnest(objects) AS rec, unnest(range(len(objects))) AS position "
+        f"FROM ({page_log._PARSED_SQL}))"
+    )
+    want = sorted((r, p, i, json.dumps(json.loads(t), sort_keys=True)) for r, p, i, t in duck(folder, sql))
+    got = sorted((r["run_id"], r["page"], r["position"], json.dumps(json.loads(r["record"]), sort_keys=True))
+                 for r in pages.unwrap_envelope(spark, folder).collect())
+    assert got == want

@@ -87,3 +87,15 @@ def test_daily_report_long_form(spark, medium):
     assert len(by_report["daily_metrics"]) == 3 * 7
     assert len(by_report["top_complaints"]) == len(duck(medium, analytics.TOP_COMPLAINTS_SQL))
     assert len(by_report["status_trends"]) == len(duck(medium, analytics.STATUS_TRENDS_SQL))
+
+
+def test_status_pivot_reshapes_status_trends(spark, medium):
+    pivot = reports.status_pivot(spark, medium)
+    trends = duck(medium, analytics.STATUS_TRENDS_SQL)
+    statuses = sorted({s for _, s, _ in trends if s is not None})
+    assert pivot.columns == ["request_date"] + statuses
+    counts = {(d, s): n for d, s, n in trends}
+    for row in pivot.collect():
+        for s in statuses:
+            assert row[s] == counts.get((row["request_date"], s), 0)
+    assert [r["request_date"] for r in pivot.collect()] == sorted({d for d, _, _ in trends})

@@ -17,6 +17,7 @@ from civicflow.functions import (
 
 
 def _one_column(spark, values, expr):
+    """Apply ``expr`` to made-up text values, in order."""
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, v STRING")
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 

@@ -17,6 +17,7 @@ def test_default_mark_is_run_time_minus_a_day():
 
 
 def test_strict_filter_at_the_mark(spark):
+    # Made-up mark and rows around it.
     current = spark.createDataFrame([("f", dt.datetime(2026, 1, 1, 12))], "feed STRING, watermark TIMESTAMP")
     rows = spark.createDataFrame(
         [(1, 0, "f", 1, dt.datetime(2026, 1, 1, 11, 59, 59)), (1, 1, "f", 2, dt.datetime(2026, 1, 1, 12)),
@@ -31,6 +32,7 @@ def test_strict_filter_at_the_mark(spark):
 
 
 def test_marks_never_move_back_and_missing_stays_missing(spark):
+    # Made-up marks and batch.
     current = spark.createDataFrame(
         [("a", dt.datetime(2026, 1, 5), False), ("b", dt.datetime(2026, 1, 4), True)],
         "feed STRING, watermark TIMESTAMP, defaulted BOOLEAN")
@@ -40,6 +42,7 @@ def test_marks_never_move_back_and_missing_stays_missing(spark):
 
 
 def test_bad_mark_text_fails(spark):
+    # Made-up state row with unparseable text.
     state = spark.createDataFrame([("f", "not a time", dt.datetime(2026, 1, 1))],
                                   "feed STRING, watermark STRING, updated_at TIMESTAMP")
     with pytest.raises(Exception):

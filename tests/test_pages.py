@@ -32,6 +32,7 @@ def test_envelope_shapes(spark):
 
 
 def test_stop_rule_and_cap(spark):
+    # Made-up pulls: short page, gap, cap, duplicate log entry and a malformed body.
     full = '[{"k":"1"},{"k":"2"}]'
     short = '[{"k":"3"}]'
     rows = [(1, 1, 2, full), (1, 2, 2, short), (1, 3, 2, full),        # stops after short page 2
@@ -47,6 +48,7 @@ def test_stop_rule_and_cap(spark):
 
 
 def test_record_fields_and_sequence(spark):
+    # Made-up bodies with padding, an extra member and a nested value.
     rows = [(1, 1, 2, '{"rows":[{"unique_key":"7","status":" Open\\t","channel":"web"},'
                       '{"unique_key":null,"borough":{"x":1}}]}'),
             (1, 2, 2, '[{"unique_key":"9"}]')]
@@ -57,6 +59,7 @@ def test_record_fields_and_sequence(spark):
 
 
 def test_landing_keeps_latest_run_of_day_and_skips_aborted(spark):
+    # Made-up same-day runs of one feed.
     rows = [(1, 1, 5, '[{"unique_key":"1"}]'), (2, 1, 5, '[{"unique_key":"2"}]'),
             (3, 1, 5, '[{"unique_key":"3"}]')]
     pages = _pages(spark, rows)

@@ -14,6 +14,7 @@ RUN2 = dt.datetime(2026, 4, 2, 11, tzinfo=dt.timezone.utc)
 
 
 def _row(key, created, status, closed=None):
+    """A made-up request row for the tests."""
     return (key, created, closed, "A", "Agency", "Noise", "d", status, "BRONX", "10001", 40.0, -73.0)
 
 

@@ -81,3 +81,32 @@ def test_stream_result_does_not_depend_on_file_order(spark, small):
                      newest_first=True)
     expect = merge.merge_requests(stored, clean.clean_requests(raw), dt.datetime(2026, 4, 2, 11))
     assert _rows(target.read(), NO_LOADED_AT) == _rows(expect, NO_LOADED_AT)
+
+
+def test_catch_up_marks_match_a_day_by_day_simulation(spark, small):
+    from civicflow.operators.marks import normalize_watermark
+    from civicflow.sources import pages as page_log
+
+    pages = spark.read.parquet(f"{small}/api_pages.parquet")
+    records, _ = page_log.landed_records(pages)
+    by_day: dict = {}
+    for r in records.collect():
+        by_day.setdefault(r["run_date"], []).append(r.asDict())
+    marks = {r["feed"]: r["watermark"] for r in normalize_watermark(
+        spark.read.parquet(f"{small}/load_state.parquet")).collect()}
+    moved = {f: 0 for f in marks}
+    for day in sorted(d for d in by_day if d >= dt.date(2026, 4, 2)):
+        default = dt.datetime.combine(day, dt.time(11)) - dt.timedelta(days=1)
+        feeds = {r["feed"] for r in by_day[day]}
+        for feed in sorted(feeds):
+            mark = marks.get(feed, default)
+            fresh = [r for r in by_day[day] if r["feed"] == feed
+                     and brute.stamp(r["created_date"]) is not None and brute.stamp(r["created_date"]) > mark]
+            cleaned = brute.clean(fresh)
+            if cleaned:
+                new = max(v[1] for v in cleaned.values()).replace(microsecond=0)
+                if feed not in marks or new > marks[feed]:
+                    moved[feed] = moved.get(feed, 0) + 1
+                marks[feed] = max(mark, new) if feed in marks else max(default, new)
+    got = {r["feed"]: (r["watermark"], r["days_advanced"]) for r in runs.catch_up_marks(spark, small).collect()}
+    assert got == {f: (m, moved.get(f, 0)) for f, m in marks.items()}

@@ -110,3 +110,34 @@ def test_catch_up_marks_match_a_day_by_day_simulation(spark, small):
                 marks[feed] = max(mark, new) if feed in marks else max(default, new)
     got = {r["feed"]: (r["watermark"], r["days_advanced"]) for r in runs.catch_up_marks(spark, small).collect()}
     assert got == {f: (m, moved.get(f, 0)) for f, m in marks.items()}
+
+
+def test_catch_up_table_matches_a_day_by_day_simulation(spark, small):
+    from civicflow.operators.marks import normalize_watermark
+    from civicflow.sources import pages as page_log
+
+    pages = spark.read.parquet(f"{small}/api_pages.parquet")
+    records, _ = page_log.landed_records(pages)
+    by_day: dict = {}
+    for r in records.collect():
+        by_day.setdefault(r["run_date"], []).append(r.asDict())
+    marks = {r["feed"]: r["watermark"] for r in normalize_watermark(
+        spark.read.parquet(f"{small}/load_state.parquet")).collect()}
+    table = {r["unique_key"]: (r["created_date"], r["status"], r["loaded_at"])
+             for r in spark.read.parquet(f"{small}/stored_requests.parquet").collect()}
+    for day in sorted(d for d in by_day if d >= dt.date(2026, 4, 2)):
+        run_ts = dt.datetime.combine(day, dt.time(11))
+        default = run_ts - dt.timedelta(days=1)
+        fresh = [r for r in by_day[day] if brute.stamp(r["created_date"]) is not None
+                 and brute.stamp(r["created_date"]) > marks.get(r["feed"], default)]
+        for key, row in brute.clean(fresh).items():
+            loaded = table[key][2] if key in table else run_ts
+            table[key] = (row[1], row[7], loaded)
+        for feed in {r["feed"] for r in fresh}:
+            cleaned = brute.clean([r for r in fresh if r["feed"] == feed])
+            if cleaned:
+                new = max(v[1] for v in cleaned.values()).replace(microsecond=0)
+                marks[feed] = max(marks.get(feed, default), new)
+    got = {r["unique_key"]: (r["created_date"], r["status"], r["loaded_at"])
+           for r in runs.catch_up_runs(spark, small).collect()}
+    assert got == table

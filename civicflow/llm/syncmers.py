@@ -76,17 +76,18 @@ def with_next(docs: DataFrame, columns: dict[str, str], key: str = "doc_id") ->
     ).first()
     firsts = sorted({found[0], *found[1]}) if found[1] else [0]
     place = range_index(F.col("_order"), firsts)
-    before = F.pmod(F.col("_range") - 1, F.lit(len(firsts)))
-    own, copy = (F.struct(r.alias("at"), F.lit(x).alias("copy")) for r, x in ((F.col("_range"), False), (before, True)))
+    last = F.pmod(F.col("_range") - 1, F.lit(len(firsts)))
+    own, copy = (F.struct(r.alias("at"), F.lit(x).alias("copy")) for r, x in ((F.col("_range"), False), (last, True)))
+    is_first = F.get(F.lit(firsts), F.col("_range")) == F.col("_order")
     dealt = (
         docs.withColumn("_order", order)
         .withColumn("_range", place)
-        .withColumn("_to", F.explode(F.when(F.get(F.lit(firsts), F.col("_range")) == F.col("_order"), F.array(own, copy)).otherwise(F.array(own))))
+        .withColumn("_to", F.explode(F.when(is_first, F.array(own, copy)).otherwise(F.array(own))))
+        .withColumns({"_at": F.col("_to.at"), "_copy": F.col("_to.copy")})
     )
-    following = Window.partitionBy("_to.at").orderBy("_to.copy", "_order", *columns)
-    for name, alias in columns.items():
-        dealt = dealt.withColumn(alias, F.lead(name).over(following))
-    return dealt.where("NOT _to.copy").drop("_order", "_range", "_to")
+    following = Window.partitionBy("_at").orderBy("_copy", "_order", *columns)
+    found = dealt.select(*docs.columns, "_copy", *(F.lead(name).over(following).alias(alias) for name, alias in columns.items()))
+    return found.where("NOT _copy").drop("_copy")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:

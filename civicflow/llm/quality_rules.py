@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.expressions import let, words
+from civicflow.llm.staging import stage
 
 RUN_WORDS = 5
 MIN_WORDS = 10
@@ -157,9 +158,11 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     sample = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id"
     ).limit(sample_rows)
-    measured = with_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).where(~fails_limits())
+    # Staged, so that the counts are taken of the sample alone and not of all texts before the join.
+    labelled = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled")
     values = [F.expr(e).cast("double").alias(name) for name, e in MEASURES.items()]
-    rows = measured.select("doc_id", "quality", *values).orderBy("doc_id").collect()
+    rows = with_statistics(labelled).where(~fails_limits()).select("doc_id", "quality", *values).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["words"]))
     return learn_rules([r.asDict() for r in rows], [r["quality"] == 0 for r in rows])
 
 

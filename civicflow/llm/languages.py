@@ -27,7 +27,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lang
     picked = picked.where(F.col("n") <= sample).select("doc_id").distinct()
     first = F.pmod(order, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     part = F.substring(F.col("text"), first, F.lit(SAMPLE_CHARS))
-    rows = usable.join(picked, "doc_id").select("lang", part.alias("part"), "doc_id").orderBy("doc_id", "lang", "part").collect()
+    rows = usable.join(F.broadcast(picked), "doc_id").select("lang", part.alias("part"), "doc_id").orderBy("doc_id", "lang", "part").collect()
     if not rows:
         return None
     return LanguageModel(sorted({r["lang"] for r in rows})).fit([(r["part"], r["lang"]) for r in rows])

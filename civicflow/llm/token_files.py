@@ -2,8 +2,9 @@
 
 Documents are written in ascending ``doc_id`` order to one pair of files for each range of ids:
 
-- ``NAME.ids``: nothing but the token ids, little-endian unsigned 32-bit, document after document.
-- ``NAME.idx``: six counts (documents, levels, bytes of bits, three spare), then the level sizes
+- ``NAME.ids``: nothing but the token ids, little-endian and unsigned, document after document. An
+  id takes two bytes if the vocabulary allows it, else four.
+- ``NAME.idx``: six counts (documents, levels, bytes of bits, bytes of an id, two spare), then the level sizes
   and bits of a minimal perfect hash, and for each of its entries a fingerprint of the key and
   the document's first id and number of ids in the first file.
 
@@ -44,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     path = tokenizer or default_tokenizer()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.array([end], "<u4").tobytes()
+        width = 2 if max(end, encoder(path).tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/{uuid.uuid4().hex}"
         out, keys, sizes = None, [], []
@@ -56,16 +57,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                     out = store.open_output_stream(f"{name}.ids")
                 texts = [t or "" for t in part["text"].to_pylist()]
                 for key, ids in zip(part["key"].to_pylist(), encoder(path).encode(texts)):
-                    out.write(ids + last)
+                    numbers = np.append(np.frombuffer(ids, "<u4"), end)
+                    out.write(numbers.astype(f"<u{width}").tobytes())
                     if keys and keys[-1] == key:
-                        sizes[-1] += len(ids) // 4 + 1
+                        sizes[-1] += len(numbers)
                     else:
                         keys.append(key)
-                        sizes.append(len(ids) // 4 + 1)
+                        sizes.append(len(numbers))
         if out is None:
             return
         out.close()
-        _write_index(store, f"{name}.idx", np.array(keys, np.int64), np.array(sizes, "<u8"))
+        _write_index(store, f"{name}.idx", np.array(keys, np.int64), np.array(sizes, "<u8"), width)
         yield pa.RecordBatch.from_pylist([
             {"path": name, "first_key": keys[0], "n_docs": len(keys), "n_ids": sum(sizes)}
         ])
@@ -75,12 +77,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     return stage(files, "token-files")
 
 
-def _write_index(store: fs.FileSystem, path: str, keys: np.ndarray, sizes: np.ndarray) -> None:
+def _write_index(store: fs.FileSystem, path: str, keys: np.ndarray, sizes: np.ndarray, width: int) -> None:
     index = KeyIndex.build(keys)
     at = index.find(keys)
     places = np.zeros((len(keys), 2), "<u8")
     places[at, 0], places[at, 1] = np.cumsum(sizes) - sizes, sizes
-    counts = np.array([len(keys), len(index.sizes), len(index.bits), 0, 0, 0], "<u8")
+    counts = np.array([len(keys), len(index.sizes), len(index.bits), width, 0, 0], "<u8")
     with store.open_output_stream(path) as out:
         for part in (counts, index.sizes, index.bits, index.fingerprints, places):
             out.write(part.tobytes())
@@ -93,7 +95,7 @@ class TokenFile:
         store, _ = fs.FileSystem.from_uri(folder)
         with store.open_input_stream(f"{path}.idx") as source:
             data = source.read()
-        docs, levels, bits = (int(n) for n in np.frombuffer(data, "<u8", 3))
+        docs, levels, bits, self.width = (int(n) for n in np.frombuffer(data, "<u8", 4))
         at = 48 + 8 * levels
         self.index = KeyIndex(
             np.frombuffer(data, "<u8", levels, 48), np.frombuffer(data, np.uint8, bits, at),
@@ -103,13 +105,14 @@ class TokenFile:
         self.ids = store.open_input_file(f"{path}.ids")
 
     def read(self, keys: np.ndarray) -> Iterator[tuple[int, bytes] | None]:
-        """(first id's place, ids) of each key, or None for a key that is not there."""
+        """(first id's place, ids as 32-bit numbers) of each key, or None for a key that is not there."""
         for number in self.index.find(keys).tolist():
             if number < 0:
                 yield None
                 continue
             start, size = (int(n) for n in self.places[number])
-            yield start, self.ids.read_at(4 * size, 4 * start)
+            found = np.frombuffer(self.ids.read_at(self.width * size, self.width * start), f"<u{self.width}")
+            yield start, found.astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

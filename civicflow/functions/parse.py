@@ -74,7 +74,8 @@ def parse_integral_long(c: Column | str) -> Column:
     valid = s.rlike(DECIMAL_TEXT)
     exact = F.when(valid, F.concat(sign, integer_text).try_cast("bigint"))
     # Plain integer text (the common case) casts exactly; only other text takes the digit path.
-    return F.coalesce(s.try_cast("bigint"), exact)
+    # The shape is checked first, since a cast also accepts control characters around the digits.
+    return F.coalesce(F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("bigint")), exact)
 
 
 def parse_decimal_double(c: Column | str) -> Column:
@@ -98,9 +99,12 @@ def parse_iso_timestamp(c: Column | str) -> Column:
         F.lit("T"),
         time,
         F.when(frac != "", F.concat(F.lit("."), F.substring(frac, 1, 6))).otherwise(F.lit("")),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.lit("Z"),
     )
-    return F.when(s.rlike(ISO_TIMESTAMP), canonical.try_cast("timestamp"))
+    # The offset is taken off by arithmetic: a cast would refuse offsets beyond 18 hours.
+    offset = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    minutes = F.when(zone.startswith("+"), -offset).when(zone.startswith("-"), offset).otherwise(0)
+    return F.when(s.rlike(ISO_TIMESTAMP), F.timestamp_add("MINUTE", minutes, canonical.try_cast("timestamp")))
 
 
 def parse_mark(c: Column | str) -> Column:

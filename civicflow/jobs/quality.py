@@ -39,21 +39,29 @@ def dq_report_before_clean(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(coerced, RUN, raw.select(*RUN))
 
 
-def _one_rule(spark: SparkSession, folder: str, rule: str) -> DataFrame:
-    report = run_batches_report(_raw(spark, folder))
-    return report.where(F.col("rule") == rule).select("run_id", "violations", "passed", "message")
+def _one_rule(spark: SparkSession, folder: str, count: str, failure: str) -> DataFrame:
+    """One rule's verdict for every run; an empty batch has no violations of it."""
+    raw = _raw(spark, folder)
+    counts = quality.rule_counts(clean.clean_requests(raw, keep=RUN), RUN)
+    runs = raw.select(*RUN).distinct().join(counts, RUN, "left")
+    violations = F.coalesce(count, F.lit(0)).cast("bigint")
+    return runs.select(
+        *RUN, violations.alias("violations"), (violations == 0).alias("passed"),
+        F.when(violations > 0, F.lit(failure)).alias("message"),
+    )
 
 
 def dq_not_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return _one_rule(spark, folder, "not_empty")
+    report = run_batches_report(_raw(spark, folder))
+    return report.where(F.col("rule") == "not_empty").select("run_id", "violations", "passed", "message")
 
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return _one_rule(spark, folder, "unique_key_unique")
+    return _one_rule(spark, folder, "duplicate_keys", "unique_key contains duplicates.")
 
 
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return _one_rule(spark, folder, "borough_accepted_values")
+    return _one_rule(spark, folder, "bad_boroughs", "borough contains unexpected values.")
 
 
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,14 +142,22 @@ DQ_NOT_EMPTY_SQL = (
     f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) WHERE rule = 'not_empty'"
 )
 
-DQ_UNIQUE_SQL = (
-    f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) WHERE rule = 'unique_key_unique'"
+_RUN_COUNTS = (
+    "SELECT DISTINCT r.run_id, coalesce(n.violations, 0) AS violations FROM raw_requests r "
+    f"LEFT JOIN (SELECT run_id, violations FROM ({DQ_REPORT_SQL}) WHERE rule = '{{rule}}') n ON r.run_id = n.run_id"
 )
 
-DQ_ACCEPTED_VALUES_SQL = (
-    f"SELECT run_id, violations, passed, message FROM ({DQ_REPORT_SQL}) "
-    "WHERE rule = 'borough_accepted_values'"
-)
+
+def _one_rule_sql(rule: str, failure: str) -> str:
+    return (
+        "SELECT run_id, violations, violations = 0 AS passed, "
+        f"CASE WHEN violations > 0 THEN '{failure}' END AS message FROM ({_RUN_COUNTS.replace('{rule}', rule)})"
+    )
+
+
+DQ_UNIQUE_SQL = _one_rule_sql("unique_key_unique", "unique_key contains duplicates.")
+
+DQ_ACCEPTED_VALUES_SQL = _one_rule_sql("borough_accepted_values", "borough contains unexpected values.")
 
 _NULL_COUNTS = (
     "SELECT r.run_id, coalesce(s.nk, 0) AS nk, coalesce(s.nc, 0) AS nc "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators import analytics
+from civicflow.operators import analytics, quality
 from civicflow.operators.paging import ordered_page as ordered_page_of
 from civicflow.session import prepare, table
 from civicflow.tables import write_metrics_csv
@@ -88,7 +88,11 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = _stored(spark, folder)
     out = work_dir(spark, "daily_report")
-    write_reports(stored, out, verdict=None)
+    # The verdict is on the newest load, the rows that the latest run brought in.
+    newest = stored.agg(F.max("loaded_at").alias("loaded_at"))
+    load = stored.join(newest, "loaded_at", "left_semi")
+    verdict = quality.verdicts(quality.quality_report(load, []), []).first()["verdict"]
+    write_reports(stored, out, verdict)
     return spark.read.parquet(f"{out}/report_long").select(
         "report", "request_date", "label", "measure", F.col("value").cast("bigint")
     )

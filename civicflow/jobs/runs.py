@@ -86,7 +86,9 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = work_dir(spark, "run_counts") + "/run_counts"
     write_run_counts(counts, path)
-    return spark.read.parquet(path).select("run_id", "feed", "run_date", "pulled", "upserted", "verdict")
+    return spark.read.parquet(path).select(
+        F.col("run_id").cast("bigint"), "feed", "run_date", "pulled", "upserted", "verdict"
+    )
 
 
 # SQL (DuckDB dialect, over views api_pages, load_state, stored_requests and raw_requests)

@@ -47,7 +47,7 @@ def upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
     stored, raw = _inputs(spark, folder)
-    return merge.touched_date_counts(stored, clean.clean_requests(raw), MERGE_RUN_TS)
+    return merge.touched_date_counts(stored, clean.clean_requests(raw))
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:

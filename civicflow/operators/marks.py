@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import parse_integral_long, parse_iso_timestamp, parse_mark
 from civicflow.operators.clean import clean_requests, distinct_arrivals
-from civicflow.plans.joins import join_small
 
 FIRST_RUN_LOOKBACK = dt.timedelta(hours=24)
 LITERAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -72,14 +71,14 @@ def coerced_arrivals(raw: DataFrame) -> DataFrame:
 
 def incremental_filter(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows created strictly after their feed's mark; a null creation time is left out."""
-    joined = join_small(rows, marks.select("feed", "watermark"), "feed", "inner")
+    joined = rows.join(marks.select("feed", "watermark"), "feed", "inner")
     kept = joined.where(F.col("created_date") > F.col("watermark"))
     return kept.select(*rows.columns)
 
 
 def late_rows(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows a strict filter never picks up: created at or before their feed's mark."""
-    joined = join_small(rows, marks.select("feed", "watermark"), "feed", "inner")
+    joined = rows.join(marks.select("feed", "watermark"), "feed", "inner")
     return joined.where(F.col("created_date") <= F.col("watermark")).select(*rows.columns, "watermark")
 
 

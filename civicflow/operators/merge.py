@@ -2,8 +2,8 @@
 
 A key only in the target keeps its row. A key in the batch takes every non-key column from
 the batch (a null overwrites, and the creation time may change, moving the key to another
-date); ``loaded_at`` keeps the first load time. The batch side is usually much smaller than
-the table, so the key lookups broadcast it when its size is checked to fit.
+date); ``loaded_at`` keeps the first load time. Spark chooses each join's strategy from the
+sizes it sees at run time.
 """
 
 from __future__ import annotations
@@ -14,23 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.operators.marks import utc
-from civicflow.plans.joins import join_small
 from civicflow.schema import KEY, REQUEST_FIELDS, STORED_COLUMNS
 
 DATE = "request_date"
 
 
-def stored_matches(target: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def stored_matches(target: DataFrame, batch: DataFrame) -> DataFrame:
     """(unique_key, old_date, old_loaded) of the batch keys already stored."""
     stored = target.select(KEY, F.col(DATE).alias("old_date"), F.col("loaded_at").alias("old_loaded"))
-    return join_small(stored, batch.select(KEY), KEY, "left_semi", small_rows=batch_rows)
+    return stored.join(batch.select(KEY), KEY, "left_semi")
 
 
 def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per batch key: insert or update, old and new request dates, moved flag."""
-    matches = stored_matches(target, batch).select(KEY, "old_date")
+    stored = target.select(KEY, F.col(DATE).alias("old_date"))
     keys = batch.select(KEY, F.to_date("created_date").alias("new_date"))
-    return keys.join(matches, KEY, "left").select(
+    return keys.join(stored, KEY, "left").select(
         KEY,
         F.when(F.col("old_date").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
         "old_date",
@@ -39,10 +38,10 @@ def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def touched_dates(target: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def touched_dates(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Dates a merge must rewrite: the batch rows' dates and the old dates of updated keys."""
     new = batch.select(F.to_date("created_date").alias(DATE))
-    old = stored_matches(target, batch, batch_rows).select(F.col("old_date").alias(DATE))
+    old = stored_matches(target, batch).select(F.col("old_date").alias(DATE))
     return new.unionByName(old).distinct()
 
 
@@ -51,13 +50,11 @@ def merge_rows(
     batch: DataFrame,
     target: DataFrame,
     run_ts: dt.datetime,
-    batch_rows: int | None = None,
 ) -> DataFrame:
     """The merged rows of the dates in ``old_rows`` (a date-filtered slice of ``target``,
-    or the whole target), with the batch applied. ``batch_rows`` is the batch's row count
-    when already known, so the broadcast check needs no extra pass."""
-    kept = join_small(old_rows.select(*STORED_COLUMNS), batch.select(KEY), KEY, "left_anti", small_rows=batch_rows)
-    loaded = stored_matches(target, batch, batch_rows).select(KEY, "old_loaded")
+    or the whole target), with the batch applied."""
+    kept = old_rows.select(*STORED_COLUMNS).join(batch.select(KEY), KEY, "left_anti")
+    loaded = stored_matches(target, batch).select(KEY, "old_loaded")
     updated = batch.select(*REQUEST_FIELDS).join(loaded, KEY, "left").select(
         *REQUEST_FIELDS,
         F.coalesce("old_loaded", F.lit(utc(run_ts))).alias("loaded_at"),
@@ -71,20 +68,23 @@ def merge_requests(target: DataFrame, batch: DataFrame, run_ts: dt.datetime) ->
     return merge_rows(target, batch, target, run_ts)
 
 
-def touched_date_counts(target: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Per touched date: rows before and after the merge, and whether it is left empty."""
-    dates = touched_dates(target, batch)
-    days = [r[0] for r in dates.collect()]
-    before = target.where(F.col(DATE).isin(days)).groupBy(DATE).agg(F.count(F.lit(1)).alias("rows_before"))
-    after_rows = merge_rows(target.where(F.col(DATE).isin(days)), batch, target, run_ts)
-    after = after_rows.groupBy(DATE).agg(F.count(F.lit(1)).alias("rows_after"))
+def touched_date_counts(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per touched date: rows before and after the merge, and whether it is left empty.
+
+    No merge is needed: each batch row arrives on its new date and leaves its old one, if stored.
+    """
+    moves = F.array(
+        F.struct(F.col("new_date").alias(DATE), F.lit(1).alias("change")),
+        F.struct(F.col("old_date").alias(DATE), F.lit(-1).alias("change")),
+    )
+    changes = (
+        upsert_changes(target, batch).select(F.inline(moves)).where(F.col(DATE).isNotNull())
+        .groupBy(DATE).agg(F.sum("change").alias("change"))
+    )
+    before = target.groupBy(DATE).agg(F.count(F.lit(1)).alias("rows_before"))
     return (
-        dates.join(before, DATE, "left")
-        .join(after, DATE, "left")
-        .select(
-            DATE,
-            F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-            F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
-        )
+        changes.join(before, DATE, "left")
+        .select(DATE, F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "change")
+        .select(DATE, "rows_before", (F.col("rows_before") + F.col("change")).alias("rows_after"))
         .withColumn("empty_after", F.col("rows_after") == 0)
     )

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.plans.joins import join_small
 from civicflow.session import checkpoint_root
 
 PAGE_SIZE = 50_000
@@ -57,7 +56,7 @@ def rank_in_order(df: DataFrame, order: list[str], partitions: int | None = None
             F.lit(0),
         ),
     ).select("_part", "_start")
-    ranked = join_small(sorted_rows.withColumn("_part", part), starts, "_part")
+    ranked = sorted_rows.withColumn("_part", part).join(starts, "_part")
     return ranked.withColumn("position", F.col("_start") + within).drop("_id", "_part", "_start")
 
 

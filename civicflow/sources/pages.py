@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.plans.joins import join_small
 from civicflow.schema import REQUEST_FIELDS
 
 ENVELOPE_MEMBERS = ["results", "data", "rows"]
@@ -41,7 +40,11 @@ def _is_object(element: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with ``malformed``, ``has_row_array``, ``objects`` (the object elements,
     in body order) and ``object_rows``. The payload column is dropped."""
-    body = F.try_parse_json(F.col("payload"))
+    # The parser ignores text behind the first value. Inside an array that text breaks the array
+    # or adds elements to it.
+    framed = F.try_parse_json(F.concat(F.lit('[{"body":'), "payload", F.lit("},0]")))
+    whole = F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2
+    body = F.when(whole, F.try_variant_get(framed, "$[0].body", "variant"))
     parsed = distinct_pages(pages).withColumns(
         {"_body": body, "body_chars": F.length("payload").cast("bigint")}
     )
@@ -156,17 +159,9 @@ def _page_offsets(stats: DataFrame) -> DataFrame:
     return stats.withColumn("_offset", F.coalesce(F.sum("object_rows").over(run), F.lit(0)).cast("bigint"))
 
 
-def records_of(parsed: DataFrame, offsets: DataFrame, offset_rows: int | None = None) -> DataFrame:
-    """Explode pages into records with ``_seq`` = page offset + position in the page.
-
-    ``offsets`` is small (one row per page) and is joined by broadcast when it fits.
-    """
-    keyed = join_small(
-        parsed.select("run_id", "page", "objects"),
-        offsets.select("run_id", "page", "_offset"),
-        PAGE_ID,
-        small_rows=offset_rows,
-    )
+def records_of(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Explode pages into records with ``_seq`` = page offset + position in the page."""
+    keyed = parsed.select("run_id", "page", "objects").join(offsets.select("run_id", "page", "_offset"), PAGE_ID)
     exploded = keyed.select(
         "run_id", "page", "_offset", F.posexplode("objects").alias("position", "_record")
     )
@@ -206,13 +201,11 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     latest = runs.groupBy("feed", "run_date").agg(F.max("run_id").alias("run_id"))
     runs = runs.join(latest, ["feed", "run_date", "run_id"], "left_semi")
     landing = runs.where(~F.col("aborted")).select("run_id", "feed", "run_date")
-    pages_logged = stats.count()
     accepted = stats.where("accepted").join(landing.select("run_id"), "run_id", "left_semi")
     offsets = _page_offsets(accepted)
-    # The inner join with the accepted pages' offsets keeps only accepted pages. Both small
-    # sides have at most one row per logged page, a bound already counted.
-    records = records_of(parsed, offsets, pages_logged)
-    records = join_small(records, landing, "run_id", small_rows=pages_logged)
+    # The inner join with the accepted pages' offsets keeps only accepted pages.
+    records = records_of(parsed, offsets)
+    records = records.join(landing, "run_id")
     cols = ["run_id", "feed", "run_date", "_seq"] + REQUEST_FIELDS
     return records.select(*cols), runs.select("run_id", "feed", "run_date")
 

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.plans.joins import join_small
 from civicflow.schema import RAW_LAYER_SCHEMA, REQUEST_FIELDS
 
 PARTITIONS = ["feed", "run_date"]
@@ -65,5 +64,5 @@ def latest_run_per_day(raw: DataFrame) -> DataFrame:
     """Raw rows of the highest run of each feed and run date (a same-day rerun wins), with
     exact copies of a row kept once."""
     latest = raw.groupBy(*PARTITIONS).agg(F.max("run_id").alias("run_id"))
-    kept = join_small(raw, latest, PARTITIONS + ["run_id"], "left_semi")
+    kept = raw.join(latest, PARTITIONS + ["run_id"], "left_semi")
     return kept.dropDuplicates(["run_id", "_seq"])

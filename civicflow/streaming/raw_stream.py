@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from civicflow.operators import analytics, clean, quality
-from civicflow.plans.joins import join_small
 from civicflow.schema import ARRIVAL, KEY, RAW_LAYER_SCHEMA, REQUEST_FIELDS
 from civicflow.tables import RequestTable, path_has_files
 
@@ -81,11 +80,10 @@ def apply_batch(
     staged_path = f"{paths.root}/batches/batch_id={batch_id}"
     last.write.mode("overwrite").parquet(staged_path)
     last = spark.read.parquet(staged_path)
-    staged_rows = last.count()
 
     if path_has_files(spark, paths.applied):
         applied = spark.read.parquet(paths.applied).where(F.col("batch_id") != batch_id)
-        earlier = join_small(applied, last.select(KEY), KEY, "left_semi", small_rows=staged_rows).groupBy(KEY).agg(
+        earlier = applied.join(last.select(KEY), KEY, "left_semi").groupBy(KEY).agg(
             F.max(F.struct(*ARRIVAL)).alias("_applied")
         )
         last = last.join(earlier, KEY, "left").where(

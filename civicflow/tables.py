@@ -102,7 +102,8 @@ class RequestTable:
 
     def switch_to(self, path: str) -> "RequestTable":
         """Point the table's name at a fully written table folder; its external entry is
-        replaced, so no data file is touched and readers move over in one step."""
+        replaced, so no data file is touched. Readers that look up the name in between do not find
+        it, and a session without a lasting catalog has to switch again."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.path = path.rstrip("/")
         self._register()
@@ -171,10 +172,10 @@ class RequestTable:
             remove_own_folder(spark, staging)
             return MergeOutcome(0)
         target = self.read()
-        dates = touched_dates(target, staged, submitted)
+        dates = touched_dates(target, staged)
         rewrite = sorted(r[0] for r in dates.collect())
         old_rows = target.where(F.col(DATE).isin(rewrite))
-        merged = merge_rows(old_rows, staged, target, run_ts, submitted)
+        merged = merge_rows(old_rows, staged, target, run_ts)
         _clustered(merged).write.partitionBy(DATE).parquet(f"{staging}/dates")
         written = spark.read.parquet(f"{staging}/dates")
         kept = {r[0] for r in written.select(DATE).distinct().collect()}

@@ -12,10 +12,10 @@ from civicflow.schema import CLEAN_SCHEMA
 
 # Made-up sample requests.
 SAMPLE = [
-    (1001, dt.datetime(2026, 5, 4, 11), dt.datetime(2026, 5, 4, 14), "NYPD", "Police Department",
-     "Noise - Residential", "Loud Music/Party", "Closed", "BROOKLYN", "11201", 40.6943, -73.9928),
-    (1002, dt.datetime(2026, 5, 4, 12), None, "DOT", "Department of Transportation",
-     "Street Condition", "Pothole", "Open", "MANHATTAN", "10001", 40.7505, -73.9965),
+    (77, dt.datetime(2025, 1, 31, 23, 59), dt.datetime(2025, 2, 1), "PRK", "Parks Office",
+     "Fallen Tree", "Across path", "Closed", "QUEENS", "00501", 40.5, -73.75),
+    (78, dt.datetime(2025, 2, 2, 6, 30), None, "WTR", "Water Office",
+     "Leaking Hydrant", "Corner", "Pending", "BRONX", "00502", 40.25, -73.5),
 ]
 
 
@@ -33,7 +33,7 @@ def test_sample_passes(spark):
 
 
 def test_unknown_borough_fails(spark):
-    rows = [SAMPLE[0][:8] + ("NOT_A_BOROUGH",) + SAMPLE[0][9:], SAMPLE[1]]
+    rows = [SAMPLE[0][:8] + ("Riverside",) + SAMPLE[0][9:], SAMPLE[1]]
     report = {r["rule"]: r for r in _report(spark, rows)}
     assert report["borough_accepted_values"]["message"] == "borough contains unexpected values."
     assert report["borough_accepted_values"]["violations"] == 1

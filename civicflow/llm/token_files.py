@@ -147,8 +147,9 @@ def read_token_files(files: DataFrame, folder: str, wanted: DataFrame) -> DataFr
 
     keyed = wanted.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_KEY)).alias("key"))
     placed = keyed.withColumn("file", range_index(F.col("key"), firsts) if firsts else F.lit(0))
+    # A fixed number of tasks: the keys are few bytes, but each stands for a document to be read.
     return (
-        placed.repartition("file").sortWithinPartitions("file", "key")
+        placed.repartition(max(1, len(firsts)), "file").sortWithinPartitions("file", "key")
         .mapInArrow(read, "key bigint, start bigint, ids binary")
         .select(F.when(F.col("key") != NULL_KEY, F.col("key")).alias("doc_id"), "start", "ids")
     )

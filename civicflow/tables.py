@@ -4,7 +4,7 @@ Parquet has no MERGE, so an upsert rewrites only the dates it touches: the dates
 rows and the old dates of the keys it updates. The new content of those dates is staged
 first (never written over the files being read), then swapped in with a dynamic-partition
 ``INSERT OVERWRITE``; a date left with no rows is dropped by a static ``INSERT OVERWRITE``
-of that one partition with no rows. Untouched dates are neither read nor written.
+of that one partition with no rows. Untouched dates are not written, and only their keys are read.
 
 One writer at a time is assumed. Each date is replaced as a unit by Spark's commit, so a
 reader sees a date either before or after the merge.

@@ -33,6 +33,11 @@ def api_page_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def api_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields each pull's records had, and where their values were null or not text."""
+    return page_log.api_field_drift(_pages(spark, folder))
+
+
 def bad_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantined pages to a side table and read it back."""
     path = work_dir(spark, "quarantine") + "/bad_pages"

@@ -10,6 +10,9 @@ from civicflow.sources.raw_layer import write_raw_layer
 from civicflow.streaming.raw_stream import StopStream, StreamPaths, merge_raw_stream
 from civicflow.tables import RequestTable
 
+# Splits the raw layer into several micro-batches, so that a stop can fall between them.
+FILES_PER_BATCH = 8
+
 
 def _setup(spark: SparkSession, folder: str, name: str) -> tuple[str, RequestTable, StreamPaths]:
     """Land the folder's raw records as a raw layer and start a table from its snapshot."""
@@ -33,10 +36,10 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the stream inside its second micro-batch, then restart it from the checkpoint."""
     raw_dir, target, paths = _setup(spark, folder, "stream_restart")
     try:
-        merge_raw_stream(spark, raw_dir, target, paths, stop_in_batch=1)
+        merge_raw_stream(spark, raw_dir, target, paths, FILES_PER_BATCH, stop_in_batch=1)
     except StopStream:
         pass
-    merge_raw_stream(spark, raw_dir, target, paths)
+    merge_raw_stream(spark, raw_dir, target, paths, FILES_PER_BATCH)
     return target.read().select(*STORED_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.jobs.marks import FIRST_RAW_DAY, run_time
 from civicflow.operators import analytics, clean, merge
@@ -66,12 +67,9 @@ def refreshed_top_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the table from the raw layer alone, switching readers after the write."""
+    """Rebuild the table from the raw layer alone; readers move over after the write."""
     stored, raw = _inputs(spark, folder)
-    root = work_dir(spark, "rebuild")
-    current = RequestTable(spark, f"{root}/v1").load_snapshot(stored)
-    rebuilt = rebuild(spark, raw, current, f"{root}/v2", MERGE_RUN_TS)
-    return rebuilt.read()
+    return rebuild(raw, snapshot_table(spark, stored, "rebuild"), MERGE_RUN_TS).read()
 
 
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +88,8 @@ def load_raw_run_date(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first run date of the raw layer into a copy of the stored table."""
     stored, raw = _inputs(spark, folder)
     root = work_dir(spark, "load_raw_day")
-    kept = latest_run_per_day(raw)
-    write_raw_layer(kept, kept.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
+    day = clean.distinct_arrivals(raw.where(F.col("run_date") == F.lit(FIRST_RAW_DAY)))
+    write_raw_layer(day, day.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
     target = RequestTable(spark, f"{root}/service_requests").load_snapshot(stored)
     load_raw_day(spark, f"{root}/raw", target, FIRST_RAW_DAY, run_time(FIRST_RAW_DAY),
                  f"{root}/quality", f"{root}/run_counts")
@@ -174,7 +172,7 @@ RAW_LANDING_SQL = (
 def _load_day_sql() -> str:
     from civicflow.jobs.pages import _clean_of
 
-    batch = _clean_of(f"SELECT * FROM ({RAW_LANDING_SQL}) WHERE run_date = DATE '2026-03-19'")
+    batch = _clean_of("SELECT * FROM raw_requests WHERE run_date = DATE '2026-03-19'")
     return (
         "SELECT unique_key, created_date, closed_date, agency, agency_name, complaint_type, descriptor, "
         "status, borough, incident_zip, latitude, longitude, loaded_at, request_date FROM stored_requests "

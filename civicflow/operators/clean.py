@@ -132,10 +132,10 @@ def distinct_arrivals(raw: DataFrame) -> DataFrame:
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct raw row that cleaning discards, with the reason.
 
-    ``null_key`` and ``null_created`` come from the coercions; ``superseded`` marks a valid row
-    whose key has a later valid arrival. The survivor of each key comes from the same
-    map-side-combining aggregate as cleaning, and is joined back on the key; a hot key is
-    split by adaptive skew-join handling rather than sorted in one task by a window.
+    ``null_key`` and ``null_created`` come from the coercions and need no join, so rows without a
+    key never meet in one task. ``superseded`` marks a valid row whose key has a later valid
+    arrival: the survivor of each key comes from the same map-side-combining aggregate as
+    cleaning and is joined back on the key, where adaptive skew handling splits a hot key.
     """
     rows = distinct_arrivals(raw).select(
         "run_id",
@@ -145,19 +145,14 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
         parse_integral_long(KEY).alias(KEY),
         parse_iso_timestamp("created_date").alias("created_date"),
     )
+    columns = ["run_id", "_seq", "feed", "raw_key"]
+    missing = F.when(F.col(KEY).isNull(), F.lit("null_key")).otherwise(F.lit("null_created"))
+    incomplete = rows.where(~is_complete()).select(*columns, missing.alias("reason"))
+    complete = rows.where(is_complete())
     arrival = F.struct("run_id", "_seq")
-    survivors = rows.groupBy(KEY).agg(
-        F.max_by(arrival, F.when(is_complete(), arrival)).alias("_last")
-    ).where(F.col("_last").isNotNull())
-    reason = (
-        F.when(F.col(KEY).isNull(), F.lit("null_key"))
-        .when(F.col("created_date").isNull(), F.lit("null_created"))
-        .when(arrival != F.col("_last"), F.lit("superseded"))
-    )
-    joined = rows.join(survivors, KEY, "left")
-    return joined.select("run_id", "_seq", "feed", "raw_key", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    survivors = complete.groupBy(KEY).agg(F.max(arrival).alias("_last"))
+    superseded = complete.join(survivors, KEY).where(arrival != F.col("_last"))
+    return incomplete.unionByName(superseded.select(*columns, F.lit("superseded").alias("reason")))
 
 
 def repeat_arrivals(raw: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from civicflow.schema import KEY, REQUEST_FIELDS, STORED_COLUMNS
 DATE = "request_date"
 
 
-def stored_matches(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """(unique_key, old_date, old_loaded) of the batch keys already stored."""
+def with_stored(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """The batch rows with ``old_date`` and ``old_loaded`` of their stored row, null for new keys."""
     stored = target.select(KEY, F.col(DATE).alias("old_date"), F.col("loaded_at").alias("old_loaded"))
-    return stored.join(batch.select(KEY), KEY, "left_semi")
+    return batch.select(*REQUEST_FIELDS).join(stored, KEY, "left")
 
 
 def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -38,24 +38,17 @@ def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def touched_dates(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Dates a merge must rewrite: the batch rows' dates and the old dates of updated keys."""
-    new = batch.select(F.to_date("created_date").alias(DATE))
-    old = stored_matches(target, batch).select(F.col("old_date").alias(DATE))
-    return new.unionByName(old).distinct()
-
-
-def merge_rows(
-    old_rows: DataFrame,
-    batch: DataFrame,
-    target: DataFrame,
-    run_ts: dt.datetime,
-) -> DataFrame:
-    """The merged rows of the dates in ``old_rows`` (a date-filtered slice of ``target``,
-    or the whole target), with the batch applied."""
-    kept = old_rows.select(*STORED_COLUMNS).join(batch.select(KEY), KEY, "left_anti")
-    loaded = stored_matches(target, batch).select(KEY, "old_loaded")
-    updated = batch.select(*REQUEST_FIELDS).join(loaded, KEY, "left").select(
+def touched_dates(placed: DataFrame) -> DataFrame:
+    """Dates a merge must rewrite: the new and the old date of each row from ``with_stored``."""
+    dates = F.array_compact(F.array(F.to_date("created_date"), "old_date"))
+    return placed.select(F.explode(dates).alias(DATE)).distinct()
+
+
+def merge_rows(old_rows: DataFrame, placed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """``old_rows`` (the stored rows of the touched dates, or all) after the merge of the rows
+    from ``with_stored``."""
+    kept = old_rows.select(*STORED_COLUMNS).join(placed.select(KEY), KEY, "left_anti")
+    updated = placed.select(
         *REQUEST_FIELDS,
         F.coalesce("old_loaded", F.lit(utc(run_ts))).alias("loaded_at"),
         F.to_date("created_date").alias(DATE),
@@ -65,7 +58,7 @@ def merge_rows(
 
 def merge_requests(target: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The whole table after the merge, as a lazy DataFrame."""
-    return merge_rows(target, batch, target, run_ts)
+    return merge_rows(target, with_stored(batch, target), run_ts)
 
 
 def touched_date_counts(target: DataFrame, batch: DataFrame) -> DataFrame:

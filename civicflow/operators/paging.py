@@ -22,6 +22,7 @@ from civicflow.session import checkpoint_root
 
 PAGE_SIZE = 50_000
 MAX_PAGES = 5
+ORDER = ("created_date", "unique_key")
 _POSITION_BITS = 33
 
 
@@ -64,7 +65,7 @@ def ordered_page(
     stored: DataFrame,
     page_size: int = PAGE_SIZE,
     max_pages: int = MAX_PAGES,
-    order: tuple[str, ...] = ("created_date", "unique_key"),
+    order: tuple[str, ...] = ORDER,
     date_col: str = "request_date",
 ) -> DataFrame:
     """The first ``max_pages`` pages of ``stored`` in ``order`` (the last page may be short).
@@ -77,3 +78,30 @@ def ordered_page(
     ranked = rank_in_order(rows, list(order)).where(F.col("position") < limit)
     page = F.floor(F.col("position") / page_size).cast("int").alias("page")
     return ranked.select(page, "position", *stored.columns)
+
+
+def all_pages(stored: DataFrame, page_size: int = PAGE_SIZE, order: tuple[str, ...] = ORDER) -> DataFrame:
+    """Every row of ``stored`` with its page and position in ``order``."""
+    page = F.floor(F.col("position") / page_size).cast("int").alias("page")
+    return rank_in_order(stored, list(order)).select(page, "position", *stored.columns)
+
+
+def one_page(
+    stored: DataFrame,
+    number: int,
+    page_size: int = PAGE_SIZE,
+    order: tuple[str, ...] = ORDER,
+    date_col: str = "request_date",
+) -> DataFrame:
+    """Page ``number`` (from 0) of ``stored``; empty past the end. Reads only the dates it covers."""
+    daily = stored.groupBy(date_col).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    covered = daily.withColumn("_start", start).where(
+        (F.col("_start") < (number + 1) * page_size) & (F.col("_start") + F.col("_n") > number * page_size)
+    )
+    first, last, skipped = covered.agg(F.min(date_col), F.max(date_col), F.min("_start")).first()
+    rows = stored.where(F.col(date_col).between(F.lit(first), F.lit(last)))
+    ranked = rank_in_order(rows, list(order)).withColumn("position", F.col("position") + F.lit(skipped or 0))
+    page = F.floor(F.col("position") / page_size).cast("int")
+    return ranked.select(page.alias("page"), "position", *stored.columns).where(F.col("page") == number)

@@ -233,12 +233,12 @@ def load_raw_day(
     return table
 
 
-def rebuild(spark: SparkSession, raw: DataFrame, table: RequestTable, new_path: str, run_ts: dt.datetime) -> RequestTable:
-    """Backfill: write a new table from the whole raw layer, then point the table at it.
+def rebuild(raw: DataFrame, table: RequestTable, run_ts: dt.datetime) -> RequestTable:
+    """Backfill: replace the table's content with the requests of the whole raw layer.
 
-    Readers of ``table`` keep seeing the old files until the new ones are fully written.
+    Readers keep seeing the old version until the new one is fully written.
     """
-    batch = clean.clean_requests(raw)
-    fresh = RequestTable(spark, new_path).create()
-    fresh.upsert(batch, run_ts)
-    return table.switch_to(fresh.path)
+    rows = clean.clean_requests(raw).withColumns(
+        {"loaded_at": F.lit(marks.utc(run_ts)), "request_date": F.to_date("created_date")}
+    )
+    return table.load_snapshot(rows)

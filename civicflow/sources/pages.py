@@ -210,6 +210,41 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     return records.select(*cols), runs.select("run_id", "feed", "run_date")
 
 
+def api_field_drift(pages: DataFrame) -> DataFrame:
+    """Per pull and field, how many records have it, hold null there, or hold something but text.
+
+    Every record gives one row to each of the twelve requested fields, sent or not, so their row
+    count is the pull's number of records.
+    """
+    def described(members: Column) -> Column:
+        def about(name: Column) -> Column:
+            value = F.element_at(members, name)
+            null = F.coalesce(F.is_variant_null(value), F.lit(True))
+            return F.struct(
+                name.alias("field"),
+                F.map_contains_key(members, name).alias("sent"),
+                null.alias("null"),
+                (~null & (F.schema_of_variant(value) != "STRING")).alias("other"),
+            )
+
+        return F.transform(F.array_union(F.map_keys(members), F.lit(REQUEST_FIELDS)), about)
+
+    records = parse_pages(pages).select("run_id", "feed", F.explode("objects").alias("record")).select(
+        "run_id", "feed", F.try_variant_get("record", "$", "map<string,variant>").alias("members")
+    )
+    counts = records.select("run_id", "feed", F.inline(described(F.col("members")))).groupBy("run_id", "field").agg(
+        F.first("feed").alias("feed"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("sent").alias("present"),
+        F.count_if(F.col("sent") & F.col("null")).alias("nulls"),
+        F.count_if("other").alias("non_text"),
+    )
+    return counts.select(
+        "run_id", "feed", "field", F.col("field").isin(REQUEST_FIELDS).alias("requested"),
+        F.max("n").over(Window.partitionBy("run_id")).alias("records"), "present", "nulls", "non_text",
+    )
+
+
 # SQL (DuckDB dialect, over a view named api_pages) stating what the page-log jobs return.
 _ROW_ARRAY_SQL = (
     "CASE WHEN NOT json_valid(payload) THEN NULL "
@@ -267,3 +302,19 @@ RAW_RECORD_SCAN_SQL = (
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS page_offset "
     f"FROM ({_PARSED_SQL}))"
 )
+
+API_FIELD_DRIFT_SQL = (
+    "WITH records AS (SELECT run_id, feed, unnest(objects) AS record "
+    f"FROM ({_PARSED_SQL})), "
+    "runs AS (SELECT run_id, any_value(feed) AS feed, count(*) AS records FROM records GROUP BY run_id), "
+    "members AS (SELECT run_id, field, json_type(json_extract(record, '$.\"' || field || '\"')) AS kind "
+    "FROM (SELECT run_id, record, unnest(list_distinct(json_keys(record))) AS field FROM records)), "
+    "counts AS (SELECT run_id, field, count(*) AS present, count(*) FILTER (WHERE kind = 'NULL') AS nulls, "
+    "count(*) FILTER (WHERE kind NOT IN ('NULL', 'VARCHAR')) AS non_text FROM members GROUP BY run_id, field), "
+    f"asked AS (SELECT unnest({REQUEST_FIELDS}) AS field), "
+    "names AS (SELECT run_id, field FROM runs, asked UNION SELECT run_id, field FROM counts) "
+    "SELECT n.run_id, r.feed, n.field, n.field IN (SELECT field FROM asked) AS requested, r.records, "
+    "coalesce(c.present, 0) AS present, coalesce(c.nulls, 0) AS nulls, coalesce(c.non_text, 0) AS non_text "
+    "FROM names n JOIN runs r ON n.run_id = r.run_id "
+    "LEFT JOIN counts c ON n.run_id = c.run_id AND n.field = c.field"
+)

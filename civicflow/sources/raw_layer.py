@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicflow.schema import RAW_LAYER_SCHEMA, REQUEST_FIELDS
 
 PARTITIONS = ["feed", "run_date"]
+ROWS_PER_FILE = 500_000
 RECORD_COLUMNS = ["run_id", "_seq"] + REQUEST_FIELDS + ["resolution_description"]
 
 
@@ -33,8 +34,10 @@ def write_raw_layer(records: DataFrame, runs: DataFrame, path: str) -> None:
     (run_id, feed, run_date), replacing each run's feed and date."""
     markers = runs.select("run_id", "feed", "run_date", F.lit(None).cast("bigint").alias("_seq"))
     rows = _records(records).unionByName(_records(markers))
+    # Each file takes one stretch of a pull, so the number of files follows the data, not the tasks.
+    stretch = F.floor(F.coalesce("_seq", F.lit(0)) / ROWS_PER_FILE)
     (
-        rows.write.mode("overwrite")
+        rows.repartition(*PARTITIONS, stretch).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy(*PARTITIONS)

@@ -24,7 +24,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicflow.operators import analytics, clean, quality
 from civicflow.schema import ARRIVAL, KEY, RAW_LAYER_SCHEMA, REQUEST_FIELDS
-from civicflow.tables import RequestTable, path_has_files
+from civicflow.tables import RequestTable, path_has_files, remove_own_folder
 
 
 class StopStream(RuntimeError):
@@ -111,6 +111,7 @@ def apply_batch(
         "batch_id BIGINT, pulled BIGINT, upserted BIGINT, verdict STRING",
     )
     _partitioned_overwrite(counts, paths.run_counts, "batch_id")
+    remove_own_folder(spark, staged_path)
 
 
 def merge_raw_stream(
@@ -118,25 +119,24 @@ def merge_raw_stream(
     raw_dir: str,
     table: RequestTable,
     paths: StreamPaths,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
     stop_in_batch: int | None = None,
     clock=lambda: dt.datetime.now(dt.timezone.utc),
     newest_first: bool = False,
 ) -> None:
     """Process every raw-layer file not yet seen, then stop.
 
+    All these files make one micro-batch, unless ``files_per_batch`` splits them.
     ``stop_in_batch`` makes that micro-batch stop after merging into the table and before
     writing its arrival log, as a crash would; the stream then ends with ``StopStream``.
     ``newest_first`` takes the newest files first, so later runs can be merged before
     earlier ones; the arrival log keeps the result the same.
     """
     table.create()
-    source = (
-        spark.readStream.schema(RAW_LAYER_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", str(newest_first).lower())
-        .json(raw_dir)
-    )
+    reader = spark.readStream.schema(RAW_LAYER_SCHEMA).option("latestFirst", str(newest_first).lower())
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.json(raw_dir)
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:
         crash = stop_in_batch is not None and batch_id == stop_in_batch

@@ -1,26 +1,26 @@
-"""The stored request table: Parquet partitioned by ``request_date``, with a keyed upsert.
+"""The stored request table: Parquet by ``request_date``, with a keyed upsert.
 
-Parquet has no MERGE, so an upsert rewrites only the dates it touches: the dates of the batch
-rows and the old dates of the keys it updates. The new content of those dates is staged
-first (never written over the files being read), then swapped in with a dynamic-partition
-``INSERT OVERWRITE``; a date left with no rows is dropped by a static ``INSERT OVERWRITE``
-of that one partition with no rows. Untouched dates are not written, and only their keys are read.
+Each load writes the dates it changes, whole, below a new folder ``data/load=<name>``. A small
+version file then lists which load holds each date, and readers follow the newest list. A merge
+therefore appears at once, when its list is renamed into place: a run that stops earlier leaves
+only folders that no list names, and readers and reruns never see them. Dates left without rows
+are not listed. Of the dates that a merge does not touch, only keys are read.
 
-One writer at a time is assumed. Each date is replaced as a unit by Spark's commit, so a
-reader sees a date either before or after the merge.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators.merge import merge_rows, touched_dates
-from civicflow.schema import REQUEST_FIELDS, STORED_COLUMNS, STORED_SCHEMA
+from civicflow.operators.merge import merge_rows, touched_dates, with_stored
+from civicflow.schema import STORED_COLUMNS, STORED_SCHEMA
 from civicflow.session import prepare, work_dir
 
 DATE = "request_date"
@@ -45,10 +45,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _ddl_columns(schema=STORED_SCHEMA) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
-
-
 def _clustered(rows: DataFrame) -> DataFrame:
     """Rows range-partitioned by (date, key) before a date-partitioned write.
 
@@ -70,43 +66,57 @@ class MergeOutcome:
 
 
 class RequestTable:
-    """A date-partitioned request table at ``path``, registered in the session catalog."""
+    """A request table in the folder ``path``, with all its versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
-        self.name = "civicflow_requests_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
+
+    def _names(self, folder: str) -> list[str]:
+        p, fs = _hadoop_path(self.spark, f"{self.path}/{folder}")
+        return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+    def _versions(self) -> list[str]:
+        return [name for name in self._names("versions") if name.endswith(".json")]
+
+    def _loads(self) -> dict[str, str]:
+        """The newest list: each date with rows, as text, and the load that holds it."""
+        versions = self._versions()
+        if not versions:
+            return {}
+        p, fs = _hadoop_path(self.spark, f"{self.path}/versions/{versions[-1]}")
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, loads: dict[str, str]) -> None:
+        """Make ``loads`` the newest list, by one rename."""
+        versions = self._versions()
+        number = int(versions[-1].split(".")[0]) + 1 if versions else 0
+        draft, fs = _hadoop_path(self.spark, f"{self.path}/versions/{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(loads, sort_keys=True).encode()))
+        stream.close()
+        final, _ = _hadoop_path(self.spark, f"{self.path}/versions/{number:012d}.json")
+        if not fs.rename(draft, final):
+            raise RuntimeError(f"version {number} of {self.path} could not be published")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write whole dates below a new load folder; returns its part of the list."""
+        load = f"v{uuid.uuid4().hex}"
+        _clustered(rows.select(*STORED_COLUMNS)).write.partitionBy(DATE).parquet(f"{self.path}/data/load={load}")
+        names = self._names(f"data/load={load}")
+        return {name.split("=", 1)[1]: load for name in names if name.startswith(f"{DATE}=")}
 
     def exists(self) -> bool:
-        return path_has_files(self.spark, self.path)
+        return bool(self._versions())
 
     def create(self) -> "RequestTable":
         """Create the table if absent; an existing table keeps its rows and schema."""
-        if self.spark.catalog.tableExists(self.name):
-            return self
-        self._register()
-        return self
-
-    def _register(self) -> None:
-        """Register the folder under the table's name; an existing folder keeps the schema of
-        its files, an empty one gets the request schema."""
-        existing = self.exists()
-        schema = self.spark.read.parquet(self.path).schema if existing else STORED_SCHEMA
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns(schema)}) USING parquet "
-            f"PARTITIONED BY ({DATE}) LOCATION '{self.path}'"
-        )
-        if existing:
-            # The catalog tracks partitions; register the date folders already on disk.
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-
-    def switch_to(self, path: str) -> "RequestTable":
-        """Point the table's name at a fully written table folder; its external entry is
-        replaced, so no data file is touched. Readers that look up the name in between do not find
-        it, and a session without a lasting catalog has to switch again."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.path = path.rstrip("/")
-        self._register()
+        if not self.exists():
+            self._publish({})
         return self
 
     def as_view(self, view: str = "service_requests") -> str:
@@ -115,46 +125,27 @@ class RequestTable:
         return view
 
     def newest_dates(self, n: int) -> list[dt.date]:
-        """The ``n`` newest dates of the table, from partition metadata alone (no data read).
-
-        Upserts drop dates left empty, so every partition holds rows and these are also the
-        newest dates with data.
-        """
-        self.create()
-        values = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return sorted(dt.date.fromisoformat(v) for v in values)[-n:] if n > 0 else []
+        """The ``n`` newest dates with rows, from the list alone (no data read)."""
+        return sorted(map(dt.date.fromisoformat, self._loads()))[-n:] if n > 0 else []
 
     def read(self) -> DataFrame:
-        self.create()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*STORED_COLUMNS)
+        """The newest version; a frame read earlier keeps showing its own."""
+        folders = [f"{self.path}/data/load={load}/{DATE}={day}" for day, load in sorted(self._loads().items())]
+        if not folders:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*STORED_COLUMNS)
 
     def load_snapshot(self, snapshot: DataFrame) -> "RequestTable":
-        """Replace the table's content with ``snapshot`` (a Parquet export of the table)."""
-        self.create()
-        self._overwrite_dynamic(_clustered(snapshot.select(*STORED_COLUMNS)))
+        """Replace the table's content with ``snapshot`` (rows with the stored columns)."""
+        self._publish(self._write(snapshot))
         return self
 
-    def _overwrite_dynamic(self, rows: DataFrame) -> None:
-        view = f"{self.name}_incoming"
-        rows.select(*STORED_COLUMNS).createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({DATE}) SELECT {cols} FROM {view}")
-        self.spark.catalog.dropTempView(view)
-
-    def _drop_date(self, day: dt.date) -> None:
-        cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS if c != DATE)
-        view = f"{self.name}_nothing"
-        self.spark.createDataFrame([], STORED_SCHEMA).createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({DATE} = DATE'{day.isoformat()}') "
-            f"SELECT {cols} FROM {view}"
-        )
-        self.spark.catalog.dropTempView(view)
-        # The overwrite removed the date's files; this removes the date from the catalog too.
-        self.spark.sql(
-            f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({DATE} = DATE'{day.isoformat()}')"
-        )
+    def unused_loads(self) -> list[str]:
+        """Load folders without any date in the newest list: replaced, or left by a run that
+        stopped. They may be deleted once no reader of an older version is left."""
+        used = {f"load={load}" for load in self._loads().values()}
+        return [f"{self.path}/data/{name}" for name in self._names("data") if name not in used]
 
     def upsert(self, batch: DataFrame, run_ts: dt.datetime) -> MergeOutcome:
         """Merge a clean batch (one row per key) into the table by key.
@@ -163,29 +154,21 @@ class RequestTable:
         columns from the batch and keep their first ``loaded_at``; a key may move to another
         date. Replaying the same batch leaves the table unchanged.
         """
-        spark = self.spark
-        staging = work_dir(spark, "merge-staging")
-        batch.select(*REQUEST_FIELDS).write.parquet(f"{staging}/batch")
-        staged = spark.read.parquet(f"{staging}/batch")
-        submitted = staged.count()
+        staging = work_dir(self.spark, "merge-staging")
+        target = self.read()
+        with_stored(batch, target).write.parquet(staging)
+        placed = self.spark.read.parquet(staging)
+        submitted = placed.count()
         if submitted == 0:
-            remove_own_folder(spark, staging)
+            remove_own_folder(self.spark, staging)
             return MergeOutcome(0)
-        target = self.read()
-        dates = touched_dates(target, staged)
-        rewrite = sorted(r[0] for r in dates.collect())
-        old_rows = target.where(F.col(DATE).isin(rewrite))
-        merged = merge_rows(old_rows, staged, target, run_ts)
-        _clustered(merged).write.partitionBy(DATE).parquet(f"{staging}/dates")
-        written = spark.read.parquet(f"{staging}/dates")
-        kept = {r[0] for r in written.select(DATE).distinct().collect()}
-        self._overwrite_dynamic(written)
-        dropped = [d for d in rewrite if d not in kept]
-        for day in dropped:
-            self._drop_date(day)
-        spark.catalog.refreshTable(self.name)
-        remove_own_folder(spark, staging)
-        return MergeOutcome(submitted, rewritten=sorted(kept), dropped=dropped)
+        touched = sorted(r[0] for r in touched_dates(placed).collect())
+        written = self._write(merge_rows(target.where(F.col(DATE).isin(touched)), placed, run_ts))
+        untouched = {day: load for day, load in self._loads().items() if dt.date.fromisoformat(day) not in touched}
+        self._publish(untouched | written)
+        remove_own_folder(self.spark, staging)
+        rewritten = sorted(map(dt.date.fromisoformat, written))
+        return MergeOutcome(submitted, rewritten, dropped=[d for d in touched if d not in rewritten])
 
 
 def write_metrics_csv(metrics: DataFrame, path: str) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from civicflow.operators import merge
 from civicflow.schema import REQUEST_FIELDS, STORED_COLUMNS, STORED_SCHEMA
 from civicflow.session import work_dir
@@ -126,3 +128,26 @@ def test_rebuild_equals_loading_runs_one_by_one(spark, small):
     cols = [c for c in STORED_COLUMNS if c != "loaded_at"]
     assert sorted(map(tuple, rebuilt.select(*cols).collect()), key=repr) == sorted(
         map(tuple, one_by_one.read().select(*cols).collect()), key=repr)
+
+
+def test_merge_stopped_at_any_step_shows_the_old_table(spark, monkeypatch):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    days = [dt.datetime(2026, 3, d, 9) for d in (1, 2, 3)]
+    t.upsert(_batch(spark, [_row(1, days[0], "Open"), _row(2, days[1], "Open")]), RUN1)
+    before = sorted(map(tuple, t.read().collect()))
+    batch = _batch(spark, [_row(1, days[2], "Closed")])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("_write", "_publish"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(RequestTable, step, stop)
+            t.upsert(batch, RUN2)
+        assert sorted(map(tuple, RequestTable(spark, t.path).read().collect())) == before
+    for _ in range(2):
+        t.upsert(batch, RUN2)
+        assert {k: r["request_date"].day for k, r in _state(t).items()} == {1: 3, 2: 2}
+        assert t.read().count() == 2
+    # The stopped load and the replayed one; the first load still holds 2 March.
+    assert len(t.unused_loads()) == 2

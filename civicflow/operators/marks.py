@@ -2,8 +2,8 @@
 
 A mark is the newest creation time a feed has loaded. Pulls ask only for records strictly
 newer than it; after a run it moves to the run's newest cleaned creation time, truncated to
-seconds, and never backwards. The state has one row per feed, so it is joined to records by
-broadcast when its size is checked to be small.
+seconds, and never backwards. The state has one row per feed; Spark picks the join with
+the records from its size.
 """
 
 from __future__ import annotations

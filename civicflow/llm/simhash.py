@@ -50,12 +50,14 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (BIGINT with the fingerprint's 64 bits) of every row, staged."""
+    """doc_id, fingerprint (BIGINT with the fingerprint's 64 bits) and text_key (a hash) of every row, staged."""
     @F.pandas_udf("bigint")
     def marked(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return stage(docs.select("doc_id", marked("text").alias("fingerprint")), "fingerprints")
+    return stage(
+        docs.select("doc_id", marked("text").alias("fingerprint"), F.xxhash64("text").alias("text_key")), "fingerprints"
+    )
 
 
 class BKTree:
@@ -164,7 +166,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, tree_size:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint (BIGINT) and component_id (the smallest doc_id reachable) of every row.
+    """doc_id, fingerprint (BIGINT), component_id (the smallest doc_id reachable) and text_key of every row.
 
     Texts without words (null ones too) have fingerprint 0 and link like others. ``doc_id`` must
     be a whole number. Rows with a null id take part, but never name a group that has another id.
@@ -179,14 +181,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = stage(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    ``doc_id`` should be unique; rows with a null id are kept, as no group can name them.
+    Rows that share an id are judged by their own texts, and those in their id's group stay
+    together as one document. Rows with a null id are kept, as no group can name them.
     """
     groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.where("doc_id <> component_id").select("doc_id", "text_key")
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"])
+    return docs.join(dropped, same, "left_anti")

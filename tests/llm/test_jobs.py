@@ -12,9 +12,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicflow.llm import jobs
+from civicflow.llm.simhash import drop_near_duplicates
 
 ALL_JOBS = [
     jobs.mix_sources, jobs.fingerprint_documents, jobs.drop_repeated_lines, jobs.remove_repeated_passages,
@@ -133,6 +135,17 @@ def test_near_duplicates(spark, folder, documents):
     assert {i: (r.fingerprint, r.component_id) for i, r in got.items()} == {i: (f"{m:016x}", component[i]) for i, m in marks.items()}
 
 
+def test_dropping_near_duplicates_keeps_every_different_text(spark):
+    first, second = "one two three four five six", "seven eight nine ten eleven twelve"  # invented texts
+    rows = [(3, first), (5, second), (5, first), (8, first), (9, second), (9, second), (None, first), (None, None), (12, None), (13, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("_id", F.lit("clash"))
+    got = drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(
+        [(3, first), (5, second), (None, first), (None, None), (12, None)], key=str
+    )
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

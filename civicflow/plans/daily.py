@@ -84,7 +84,8 @@ def pulls_of_day(pages: DataFrame, run_date: dt.date) -> DataFrame:
     """Logged pages of the runs whose earliest fetch falls on ``run_date``."""
     per_run = pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("run_date"))
     day_runs = per_run.where(F.col("run_date") == F.lit(run_date)).select("run_id")
-    return pages.join(day_runs, "run_id", "left_semi")
+    # All pages of these runs are fetched on the day or later, so earlier bodies are not read.
+    return pages.where(F.col("fetched_at") >= F.lit(run_date).cast("timestamp")).join(day_runs, "run_id", "left_semi")
 
 
 def write_run_counts(counts: DataFrame, path: str) -> None:
@@ -101,6 +102,7 @@ def incremental_run(
     run_date: dt.date,
     run_ts: dt.datetime,
     stop_before_marks: bool = False,
+    page_cap: int | None = page_log.PAGE_CAP,
 ) -> RequestTable:
     """One daily run over all feeds; returns the request table after the run."""
     prepare(spark)
@@ -108,7 +110,7 @@ def incremental_run(
     store = MarkStore(spark, paths.marks)
 
     day_pages = pulls_of_day(pages, run_date)
-    records, runs = page_log.landed_records(day_pages)
+    records, runs = page_log.landed_records(day_pages, page_cap)
     runs = runs.where(F.col("run_date") == F.lit(run_date))
     write_raw_layer(records, runs, paths.raw)
     feeds = runs.select("feed")

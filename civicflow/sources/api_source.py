@@ -89,7 +89,8 @@ class _PageReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         pages = int(self.options.get("max_pages", DEFAULT_MAX_PAGES))
-        return [_Page(p) for p in range(1, pages + 1)]
+        first = int(self.options.get("first_page", 1))
+        return [_Page(p) for p in range(first, first + pages)]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         if self.options.get("transport", "http") == "files":
@@ -102,7 +103,7 @@ class _PageReader(DataSourceReader):
 
 class ServiceRequestApi(DataSource):
     """Options: ``mark`` (zoneless UTC literal), ``endpoint`` or ``folder``, ``transport``
-    (``http`` or ``files``), ``page_size``, ``max_pages``, ``app_token``, ``timeout``."""
+    (``http`` or ``files``), ``page_size``, ``first_page``, ``max_pages``, ``app_token``, ``timeout``."""
 
     @classmethod
     def name(cls) -> str:

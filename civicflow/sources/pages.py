@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.schema import REQUEST_FIELDS
+from civicflow.session import staged
 
 ENVELOPE_MEMBERS = ["results", "data", "rows"]
 PAGE_CAP = 5
@@ -37,39 +38,53 @@ def _is_object(element: Column) -> Column:
     return F.try_variant_get(element, "$", "map<string,variant>").isNotNull()
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``malformed``, ``has_row_array``, ``objects`` (the object elements,
-    in body order) and ``object_rows``. The payload column is dropped."""
-    # The parser ignores text behind the first value. Inside an array that text breaks the array
-    # or adds elements to it.
-    framed = F.try_parse_json(F.concat(F.lit('[{"body":'), "payload", F.lit("},0]")))
+def _whole_json(payload: Column) -> Column:
+    """The body as VARIANT, null unless all of it is one JSON value.
+
+    The parser ignores text behind the first value. Inside an array that text breaks the array
+    or adds elements to it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('[{"body":'), payload, F.lit("},0]")))
     whole = F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2
-    body = F.when(whole, F.try_variant_get(framed, "$[0].body", "variant"))
-    parsed = distinct_pages(pages).withColumns(
-        {"_body": body, "body_chars": F.length("payload").cast("bigint")}
-    )
-    parsed = parsed.withColumn("_rows", _row_array(F.col("_body")))
-    parsed = parsed.withColumns(
-        {
+    return F.when(whole, F.try_variant_get(framed, "$[0].body", "variant"))
+
+
+def _objects(rows: Column) -> Column:
+    return F.filter(F.coalesce(rows, F.array().cast("array<variant>")), _is_object)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    return (
+        pages.withColumns({"_body": _whole_json(F.col("payload")), "body_chars": F.length("payload").cast("bigint")})
+        .withColumn("_rows", _row_array(F.col("_body")))
+        .withColumns({
             "malformed": F.col("_body").isNull(),
             "has_row_array": F.col("_rows").isNotNull(),
-            "objects": F.filter(F.coalesce("_rows", F.array().cast("array<variant>")), _is_object),
-        }
-    )
-    return parsed.withColumn("object_rows", F.size("objects").cast("int")).drop(
-        "payload", "_body", "_rows"
+            "objects": _objects(F.col("_rows")),
+        })
+        .withColumn("object_rows", F.size("objects").cast("int"))
+        .drop("_body", "_rows")
     )
 
 
-def page_stats(parsed: DataFrame) -> DataFrame:
-    """The per-page numbers the stop rule needs (no bodies)."""
-    cols = ["run_id", "feed", "page", "page_size", "fetched_at", "object_rows", "malformed"]
-    return parsed.select(*cols)
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages with ``malformed``, ``has_row_array``, ``objects`` (the object elements,
+    in body order) and ``object_rows``. The payload column is dropped."""
+    return _parsed(distinct_pages(pages)).drop("payload")
+
 
+def page_stats(pages: DataFrame) -> DataFrame:
+    """The numbers of each distinct page, without its body.
 
-def accept_pages(stats: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
+    They are taken before copies of a page are removed, so that no body is shuffled.
+    """
+    cols = ["run_id", "feed", "page", "page_size", "fetched_at", "object_rows", "malformed", "has_row_array", "body_chars"]
+    return distinct_pages(_parsed(pages).select(*cols))
+
+
+def accept_pages(stats: DataFrame, cap: int | None = PAGE_CAP) -> DataFrame:
     """Adds ``accepted``: page p is taken when pages 1..p-1 were all taken and full (exactly
-    page_size object rows, not malformed), page numbers have no gap, and p <= cap.
+    page_size object rows, not malformed), page numbers have no gap, and p <= cap, if there is one.
 
     The run stops after the first short page, a malformed page, a gap or the cap.
     """
@@ -83,13 +98,13 @@ def accept_pages(stats: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
         }
     ).withColumn(
         "accepted",
-        (F.col("page") == F.col("_rank")) & (F.col("page") <= cap) & (F.col("_breaks") == 0),
+        (F.col("page") == F.col("_rank")) & (F.lit(True) if cap is None else F.col("page") <= cap) & (F.col("_breaks") == 0),
     ).drop("_rank", "_breaks")
 
 
 def paged_api_scan(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """The pages each logged pull accepts, with object-row counts (0 for a malformed page)."""
-    stats = accept_pages(page_stats(parse_pages(pages)), cap)
+    stats = accept_pages(page_stats(pages), cap)
     return stats.where("accepted").select(
         "run_id",
         "feed",
@@ -101,7 +116,7 @@ def paged_api_scan(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
 
 def api_page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """Per pull: pages logged and accepted, records accepted, capped and aborted flags."""
-    stats = accept_pages(page_stats(parse_pages(pages)), cap)
+    stats = accept_pages(page_stats(pages), cap)
     accepted = F.col("accepted")
     per_run = stats.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
@@ -131,11 +146,10 @@ def api_page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
 
 def bad_pages(pages: DataFrame) -> DataFrame:
     """Bodies that are not valid JSON ('malformed') or hold no row array ('no_row_array')."""
-    parsed = parse_pages(pages)
     reason = F.when(F.col("malformed"), F.lit("malformed")).when(
         ~F.col("has_row_array"), F.lit("no_row_array")
     )
-    return parsed.select("run_id", "feed", "page", reason.alias("reason"), "body_chars").where(
+    return page_stats(pages).select("run_id", "feed", "page", reason.alias("reason"), "body_chars").where(
         F.col("reason").isNotNull()
     )
 
@@ -148,9 +162,27 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
     ).select("run_id", "page", "position", F.to_json("_record").alias("record"))
 
 
-def _field(record: Column, name: str) -> Column:
-    """A record member as text: strings as decoded, other values as JSON, absent as null."""
-    return F.try_variant_get(record, f"$.{name}", "string")
+# What stands before a number outside strings, and the number. Strings are skipped whole.
+BARE_NUMBER = r'(?s)\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _with_written_numbers(pages: DataFrame) -> DataFrame:
+    """Distinct pages with ``records``: each object and, where the body has numbers outside strings,
+    the same object with these numbers as text (``written``), since parsing changes 40.50 to 40.5."""
+    quoted = F.regexp_replace("payload", BARE_NUMBER, '$1"$2"')
+    texts = _objects(F.when(quoted != F.col("payload"), _row_array(_whole_json(quoted))))
+    # The shorter array is filled with nulls. A lambda would parse the body again for each record.
+    return _parsed(distinct_pages(pages)).select("run_id", "page", "objects", texts.alias("written")).select(
+        "run_id", "page", F.arrays_zip("objects", "written").alias("records")
+    )
+
+
+def _field(record: Column, written: Column, name: str) -> Column:
+    """A record member as text: strings as decoded, numbers as written, others as JSON, absent as null."""
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.try_variant_get(record, path, "variant"))
+    number = written.isNotNull() & kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(number, F.try_variant_get(written, path, "string")).otherwise(F.try_variant_get(record, path, "string"))
 
 
 def _page_offsets(stats: DataFrame) -> DataFrame:
@@ -159,28 +191,26 @@ def _page_offsets(stats: DataFrame) -> DataFrame:
     return stats.withColumn("_offset", F.coalesce(F.sum("object_rows").over(run), F.lit(0)).cast("bigint"))
 
 
-def records_of(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Explode pages into records with ``_seq`` = page offset + position in the page."""
-    keyed = parsed.select("run_id", "page", "objects").join(offsets.select("run_id", "page", "_offset"), PAGE_ID)
+def records_of(pages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Explode the pages that have an offset into records with ``_seq`` = page offset + position in the page."""
+    keyed = _with_written_numbers(pages).join(offsets.select("run_id", "page", "_offset"), PAGE_ID)
     exploded = keyed.select(
-        "run_id", "page", "_offset", F.posexplode("objects").alias("position", "_record")
+        "run_id", "page", "_offset", F.posexplode("records").alias("position", "_record")
     )
     return exploded.select(
         "run_id",
         "page",
         (F.col("_offset") + F.col("position")).alias("_seq"),
-        *[_field(F.col("_record"), c).alias(c) for c in REQUEST_FIELDS],
+        *[_field(F.col("_record.objects"), F.col("_record.written"), c).alias(c) for c in REQUEST_FIELDS],
     )
 
 
 def raw_record_scan(pages: DataFrame) -> DataFrame:
     """Every logged record (all distinct pages, no stop rule) as an all-string row."""
-    parsed = parse_pages(pages)
-    offsets = _page_offsets(page_stats(parsed))
-    return records_of(parsed, offsets)
+    return records_of(pages, _page_offsets(page_stats(pages)))
 
 
-def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, DataFrame]:
+def landed_records(pages: DataFrame, cap: int | None = PAGE_CAP) -> tuple[DataFrame, DataFrame]:
     """Records each pull lands, and the landed runs.
 
     Pages are accepted by the stop rule; a run with a malformed accepted page lands nothing.
@@ -189,10 +219,9 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     Returns (records with run_id, feed, run_date, _seq and the twelve fields; runs with
     run_id, feed, run_date).
     """
-    parsed = parse_pages(pages)
-    # Per-page numbers are a few values per page; keeping them avoids reparsing every body for
+    # Per-page numbers are a few values per page; staging them avoids reparsing every body for
     # each of the small frames derived from them.
-    stats = accept_pages(page_stats(parsed), cap).persist()
+    stats = staged(accept_pages(page_stats(pages), cap), "page-stats")
     runs = stats.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
         F.to_date(F.min("fetched_at")).alias("run_date"),
@@ -204,7 +233,7 @@ def landed_records(pages: DataFrame, cap: int = PAGE_CAP) -> tuple[DataFrame, Da
     accepted = stats.where("accepted").join(landing.select("run_id"), "run_id", "left_semi")
     offsets = _page_offsets(accepted)
     # The inner join with the accepted pages' offsets keeps only accepted pages.
-    records = records_of(parsed, offsets)
+    records = records_of(pages, offsets)
     records = records.join(landing, "run_id")
     cols = ["run_id", "feed", "run_date", "_seq"] + REQUEST_FIELDS
     return records.select(*cols), runs.select("run_id", "feed", "run_date")

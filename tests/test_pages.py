@@ -66,3 +66,24 @@ def test_landing_keeps_latest_run_of_day_and_skips_aborted(spark):
     records, runs = page_log.landed_records(pages)
     assert [r["unique_key"] for r in records.collect()] == ["3"]
     assert [r["run_id"] for r in runs.collect()] == [3]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up records: numbers beside strings that look like them, and inside nested values.
+    body = (
+        r'[{"unique_key": 30012345.0, "latitude":40.50,"longitude":-1e2, "agency":"a \" 1.50, \\", "status":"7.0"},'
+        r'{"borough":{"x":1.5},"descriptor":[1,2],"agency":true,"status":null,"unique_key":12345678901234567890123}]'
+    )
+    rows = page_log.raw_record_scan(_pages(spark, [(1, 1, 10, body), (2, 1, 10, '[{"unique_key":"1.0"}]')]))
+    first, second, third = rows.orderBy("run_id", "_seq").collect()
+    assert (first.unique_key, first.latitude, first.longitude) == ("30012345.0", "40.50", "-1e2")
+    assert (first.agency, first.status) == ('a " 1.50, \\', "7.0")
+    assert (second.borough, second.descriptor, second.agency, second.status) == ('{"x":1.5}', "[1,2]", "true", None)
+    assert (second.unique_key, third.unique_key) == ("12345678901234567890123", "1.0")
+
+
+def test_page_numbers_are_taken_without_moving_bodies(spark):
+    page = '[{"unique_key":"1"}]'
+    for job in (page_log.paged_api_scan, page_log.api_page_audit, page_log.bad_pages):
+        plan = job(_pages(spark, [(1, 1, 10, page)]))._jdf.queryExecution().optimizedPlan().toString()
+        assert "payload" not in plan[: plan.rindex("Aggregate [")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from math import ceil
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from civicflow.llm import jobs
 from civicflow.llm.simhash import drop_near_duplicates
+from civicflow.llm.syncmers import compare_edited
 
 ALL_JOBS = [
     jobs.mix_sources, jobs.fingerprint_documents, jobs.drop_repeated_lines, jobs.remove_repeated_passages,
@@ -85,6 +87,16 @@ def test_fingerprints(spark, folder, documents):
     assert np.mean([r.near_edited for r in long]) > np.mean([r.near_next for r in long]) + 0.15
 
 
+def test_fingerprints_of_short_texts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**6):06d}" for _ in range(n)) for n in range(5, 21) for _ in range(12)]  # invented words
+    docs = spark.createDataFrame(list(enumerate(["", *texts, "one", "two one", "one two"])), "doc_id bigint, text string")
+    got = by_id(compare_edited(docs))
+    assert len({r.fingerprint for r in got.values()}) == len(got)
+    assert all(r.near_next < 1 for r in got.values())
+    assert all(got[i].near_edited > 0.1 for i in range(1, len(texts) + 1))
+
+
 def test_repeated_lines(spark, folder, documents):
     first, gone = {}, defaultdict(set)
     for i, r in documents.items():

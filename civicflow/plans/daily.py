@@ -84,8 +84,11 @@ def pulls_of_day(pages: DataFrame, run_date: dt.date) -> DataFrame:
     """Logged pages of the runs whose earliest fetch falls on ``run_date``."""
     per_run = pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("run_date"))
     day_runs = per_run.where(F.col("run_date") == F.lit(run_date)).select("run_id")
-    # All pages of these runs are fetched on the day or later, so earlier bodies are not read.
-    return pages.where(F.col("fetched_at") >= F.lit(run_date).cast("timestamp")).join(day_runs, "run_id", "left_semi")
+    # All pages of these runs are fetched on the day or later, so earlier bodies are not read. A
+    # page without a fetch time still belongs to its run.
+    fetched = F.col("fetched_at")
+    possible = fetched.isNull() | (fetched >= F.lit(run_date).cast("timestamp"))
+    return pages.where(possible).join(day_runs, "run_id", "left_semi")
 
 
 def write_run_counts(counts: DataFrame, path: str) -> None:

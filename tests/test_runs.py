@@ -6,6 +6,7 @@ import datetime as dt
 
 from civicflow.jobs import runs, stream
 from civicflow.operators import clean, merge
+from civicflow.plans.daily import pulls_of_day
 from civicflow.schema import STORED_COLUMNS
 
 import brute
@@ -51,6 +52,13 @@ def test_daily_run_applies_only_records_after_the_marks(spark, small):
             assert after[k]["loaded_at"] == dt.datetime(2026, 4, 2, 11)
 
 
+def test_pages_without_a_fetch_time_stay_in_their_run(spark):
+    day = dt.datetime(2026, 3, 2, 9)
+    rows = [("a", 1, day), ("a", 2, None), ("a", 3, day), ("b", 1, day - dt.timedelta(days=1)), ("b", 2, None), ("c", 1, None)]
+    log = spark.createDataFrame(rows, "run_id string, page int, fetched_at timestamp")
+    assert sorted((r.run_id, r.page) for r in pulls_of_day(log, day.date()).collect()) == [("a", 1), ("a", 2), ("a", 3)]
+
+
 def test_stream_equals_one_merge_and_survives_a_restart(spark, small):
     stored = spark.read.parquet(f"{small}/stored_requests.parquet")
     raw = spark.read.parquet(f"{small}/raw_requests.parquet")

@@ -2,7 +2,9 @@
 
 Three forms are always reported: assignments to a name such as ``password``, access key ids, and
 long hexadecimal strings. Other strings count when a sliding window over them has high Shannon
-entropy for its character class; counts are updated by one character in and one out.
+entropy for its character class; counts are updated by one character in and one out. Strings
+shorter than the window are judged whole. A short word has high entropy too, so they must also
+change often between small letters, capitals and digits.
 """
 
 from __future__ import annotations
@@ -21,7 +23,13 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 WINDOW = 24
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+SHORTEST = 12
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+# Strings below the window: a change of kind for every four characters, which names and dates
+# stay below, and this share of the most bits that their length allows.
+CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
+CHARS_PER_CHANGE = 4
+SHORT_SHARE = 0.7
 # Character classes from narrow to wide, each with the least bits a character of a secret.
 # Random windows reach about 3.5, 4.2 and 4.3 bits; joined words stay below 3.9.
 CLASSES = (
@@ -39,8 +47,18 @@ ALLOWED = (
 TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
+def is_short_secret(text: str) -> bool:
+    """Whether a candidate string below the window looks random."""
+    if len(CHANGE.findall(text)) * CHARS_PER_CHANGE < len(text):
+        return False
+    most = log2(len(text))
+    return most - sum(TERMS[text.count(c)] for c in set(text)) / len(text) >= SHORT_SHARE * most
+
+
 def high_entropy_span(text: str) -> tuple[int, int] | None:
     """The part of a candidate string covered by windows of high entropy, from first to last."""
+    if len(text) < WINDOW:
+        return (0, len(text)) if is_short_secret(text) else None
     first = last = None
     counts: dict[str, int] = {}
     total = 0.0  # the sum of n * log2(n) over the window's characters

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicflow.llm import jobs
+from civicflow.llm.credentials import find_credentials
 from civicflow.llm.simhash import drop_near_duplicates
 from civicflow.llm.syncmers import compare_edited
 
@@ -224,6 +225,16 @@ def test_credentials(spark, folder, documents):
         assert [s for s in got[i].spans.split(",") if s and not s.startswith("entropy")] == listed
 
 
+def test_short_random_strings_are_credentials():
+    rng = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(signs, k=n)) for n in range(12, 24) for _ in range(50)]  # made up for the test
+    found = [find_credentials(f"key {k} end") == [("entropy", 4, 4 + len(k))] for k in keys]
+    assert np.mean(found) > 0.9
+    plain = "getElementById version12345 2026-03-01T09:30 internationalisation 20260301T093000Z well-known-words v1-2-3-rc4-beta2 COVID19vaccine"
+    assert find_credentials(plain) == []
+
+
 def test_quality(spark, folder, documents):
     got = by_id(jobs.judge_quality(spark, folder))
     for i, r in documents.items():

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,16 +45,3 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
     return f"{data_root}/sf0.01"
-
-
-def duck(folder: str, sql: str) -> list[tuple]:
-    """Run DuckDB SQL over the folder's tables, registered as views under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("stored_requests", "raw_requests", "api_pages", "load_state"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

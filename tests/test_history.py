@@ -9,7 +9,7 @@ import pytest
 from civicflow.jobs import history, pages
 from civicflow.operators import paging
 from civicflow.sources import pages as page_log
-from conftest import duck, rows_of
+from expected import duck, rows_of
 
 
 def _text(rows):

@@ -7,7 +7,7 @@ import pytest
 from civicflow.jobs import reports
 from civicflow.operators import analytics
 
-from conftest import duck, rows_of
+from expected import duck, rows_of
 
 CASES = [
     ("latest_day_filter", analytics.LATEST_DAY_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import parse_integral_long, parse_iso_timestamp
 from civicflow.jobs import quality, reports, runs, service
 from civicflow.sources.pages import parse_pages
-from conftest import duck, rows_of
+from expected import duck, rows_of
 
 
 @pytest.mark.parametrize("job, sql", [

@@ -10,7 +10,7 @@ import pytest
 from civicflow.jobs import cleaning, marks, pages, quality, reports, runs, tables
 from civicflow.sources import pages as page_log
 
-from conftest import duck
+from expected import duck
 
 CASES = [
     (cleaning.conform_schema, cleaning.CONFORM_SCHEMA_SQL),

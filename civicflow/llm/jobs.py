@@ -20,6 +20,7 @@ from civicflow.llm import (
     simhash,
     syncmers,
     token_files,
+    vector_codes,
 )
 from civicflow.session import table
 
@@ -97,3 +98,8 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.round_trip(table(spark, folder, "documents")).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight small codes, with the error that they leave."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))

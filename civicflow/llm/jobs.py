@@ -13,6 +13,7 @@ from civicflow.llm import (
     credentials,
     languages,
     line_dedup,
+    main_text,
     mixing,
     packing,
     passages,
@@ -103,3 +104,9 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding as eight small codes, with the error that they leave."""
     return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    found = main_text.extract_main_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -41,12 +41,18 @@ def _labels(tokens: list[Token]) -> list[str]:
 
 def _grouped(tokens: list[Token], size: int) -> Token:
     """Equal neighbours, or equal groups of ``size`` neighbours, as one repeated token."""
-    merged = [merge(tokens[i::size]) for i in range(size)]
+    merged = [replace(merge(tokens[i::size]), text=_together(tokens[i::size])) for i in range(size)]
     if size == 1:
         return replace(merged[0], repeated=True)
     return _summed(Token(f"({' '.join(_labels(merged))})", children=merged, repeated=True))
 
 
+def _together(tokens: list[Token]) -> int:
+    """One hash for the texts of neighbours, 0 if any of them differs between pages."""
+    texts = [t.text for t in tokens if t.chars]
+    return 0 if 0 in texts else xxh64_intdigest(repr(texts))
+
+
 def _repeats(tokens: list[Token], size: int, known: set[str] = frozenset()) -> list[Token]:
     """Groups of ``size`` neighbours that repeat, or that are in ``known``, as one token each."""
     labels, found, at = _labels(tokens), [], 0
@@ -78,8 +84,7 @@ def _summed(token: Token) -> Token:
     if token.children:
         token.chars = sum(c.chars for c in token.children)
         token.link_chars = sum(c.link_chars for c in token.children)
-        texts = [c.text for c in token.children if c.chars]
-        token.text = 0 if 0 in texts else xxh64_intdigest(repr(texts))
+        token.text = _together(token.children)
     return token
 
 

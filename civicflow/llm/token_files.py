@@ -31,7 +31,7 @@ from civicflow.session import work_dir
 
 END = 2
 NULL_KEY = -(2**63)  # a null doc_id's key, which also sorts first
-ENCODE_ROWS = 500
+READ_ROWS = 500
 MANIFEST = "path string, first_key bigint, n_docs bigint, n_ids bigint"
 
 
@@ -50,20 +50,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         name = f"{root}/{uuid.uuid4().hex}"
         out, keys, sizes = None, [], []
         for batch in batches:
-            for lo in range(0, len(batch), ENCODE_ROWS):
-                part = batch.slice(lo, ENCODE_ROWS)
-                if out is None:
-                    store.create_dir(root, recursive=True)
-                    out = store.open_output_stream(f"{name}.ids")
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for key, ids in zip(part["key"].to_pylist(), encoder(path).encode(texts)):
-                    numbers = np.append(np.frombuffer(ids, "<u4"), end)
-                    out.write(numbers.astype(f"<u{width}").tobytes())
-                    if keys and keys[-1] == key:
-                        sizes[-1] += len(numbers)
-                    else:
-                        keys.append(key)
-                        sizes.append(len(numbers))
+            if out is None:
+                store.create_dir(root, recursive=True)
+                out = store.open_output_stream(f"{name}.ids")
+            for key, ids in zip(batch["key"].to_pylist(), encoder(path).encode(batch["text"])):
+                numbers = np.append(np.frombuffer(ids.as_buffer(), "<u4"), end)
+                out.write(numbers.astype(f"<u{width}").tobytes())
+                if keys and keys[-1] == key:
+                    sizes[-1] += len(numbers)
+                else:
+                    keys.append(key)
+                    sizes.append(len(numbers))
         if out is None:
             return
         out.close()
@@ -132,8 +129,8 @@ def read_token_files(files: DataFrame, folder: str, wanted: DataFrame) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, len(batch), ENCODE_ROWS):
-                part = batch.slice(lo, ENCODE_ROWS)
+            for lo in range(0, len(batch), READ_ROWS):
+                part = batch.slice(lo, READ_ROWS)
                 numbers, keys = part["file"].to_numpy(), part["key"].to_numpy()
                 rows = []
                 for number in np.unique(numbers).tolist():

@@ -161,9 +161,7 @@ def test_dropping_near_duplicates_keeps_every_different_text(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_packing(spark, folder, documents, tokenizer):

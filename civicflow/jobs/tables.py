@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from civicflow.jobs.marks import FIRST_RAW_DAY, run_time
 from civicflow.operators import analytics, clean, merge
 from civicflow.plans.daily import load_raw_day, rebuild
-from civicflow.schema import RAW_LAYER_SCHEMA
+from civicflow.plans.reporting import write_reports
+from civicflow.schema import RAW_LAYER_SCHEMA, REQUEST_FIELDS
 from civicflow.session import prepare, table, work_dir
 from civicflow.sources.raw_layer import latest_run_per_day, read_raw_layer, write_raw_layer
-from civicflow.tables import RequestTable, snapshot_table
+from civicflow.tables import Merge, RequestTable, snapshot_table
 
 # Run time of the one-off merge, backfill and reload jobs.
 MERGE_RUN_TS = dt.datetime(2026, 4, 2, 11, 0, tzinfo=dt.timezone.utc)
+# The overlapping loads: one takes the raw days until the first of these dates, the other the rest.
+FIRST_LOAD_UNTIL, LAST_RAW_DAY = dt.date(2026, 3, 25), dt.date(2026, 4, 1)
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -96,9 +99,38 @@ def load_raw_run_date(spark: SparkSession, folder: str) -> DataFrame:
     return target.read()
 
 
+def overlapping_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge two loads that both start from the stored table; the later one takes in the earlier.
+
+    The first load has the raw days of the first week, the second load all later ones.
+    """
+    stored, raw = _inputs(spark, folder)
+    target = snapshot_table(spark, stored, "overlapping_merges")
+    until = F.lit(FIRST_LOAD_UNTIL)
+    first = Merge(target, clean.clean_requests(raw.where(F.col("run_date") <= until)), run_time(FIRST_LOAD_UNTIL))
+    second = Merge(target, clean.clean_requests(raw.where(F.col("run_date") > until)), run_time(LAST_RAW_DAY))
+    first.publish()
+    second.publish()
+    return target.read()
+
+
+def report_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw layer day by day; return the counts that the loads keep up to date for the reports."""
+    stored, raw = _inputs(spark, folder)
+    root = work_dir(spark, "report_summaries")
+    raw = clean.distinct_arrivals(raw)
+    write_raw_layer(raw, raw.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
+    target = RequestTable(spark, f"{root}/service_requests").load_snapshot(stored)
+    for day in sorted(r[0] for r in raw.select("run_date").distinct().collect()):
+        load_raw_day(spark, f"{root}/raw", target, day, run_time(day), f"{root}/quality", f"{root}/run_counts")
+    write_reports(target.summary(), f"{root}/reports", None)
+    return target.summary()
+
+
 __all__ = [
     "create_table", "upsert", "upsert_changes", "upsert_touched_dates", "refreshed_daily_metrics",
-    "refreshed_top_complaints", "rebuild_from_raw", "raw_landing", "load_raw_run_date",
+    "refreshed_top_complaints", "rebuild_from_raw", "raw_landing", "load_raw_run_date", "overlapping_merges",
+    "report_summaries",
 ]
 
 
@@ -186,3 +218,41 @@ def _load_day_sql() -> str:
 
 
 LOAD_RAW_RUN_DATE_SQL = _load_day_sql()
+
+
+def _overlapping_sql() -> str:
+    from civicflow.jobs.pages import _clean_of
+
+    first = _clean_of("SELECT * FROM raw_requests WHERE run_date <= DATE '2026-03-25'")
+    second = _clean_of("SELECT * FROM raw_requests WHERE run_date > DATE '2026-03-25'")
+    fields = ", ".join(REQUEST_FIELDS)
+    return (
+        f"WITH first AS ({first}), second AS ({second}), "
+        f"newest AS (SELECT {fields} FROM second UNION ALL SELECT {fields} FROM first WHERE unique_key NOT IN (SELECT unique_key FROM second)) "
+        f"SELECT {fields}, loaded_at, request_date FROM stored_requests WHERE unique_key NOT IN (SELECT unique_key FROM newest) UNION ALL "
+        f"SELECT {', '.join(f'n.{c}' for c in REQUEST_FIELDS)}, coalesce(s.loaded_at, "
+        "CASE WHEN n.unique_key IN (SELECT unique_key FROM first) THEN TIMESTAMPTZ '2026-03-25 11:00:00+00:00' "
+        "ELSE TIMESTAMPTZ '2026-04-01 11:00:00+00:00' END), CAST(timezone('UTC', n.created_date) AS DATE) "
+        "FROM newest n LEFT JOIN stored_requests s ON n.unique_key = s.unique_key"
+    )
+
+
+OVERLAPPING_MERGES_SQL = _overlapping_sql()
+
+
+def _summaries_sql() -> str:
+    """A key's last valid arrival by run date, then run and position, is what day-by-day loads leave."""
+    from civicflow.jobs.cleaning import _COERCED_FIELDS
+
+    columns = "request_date, status, complaint_type, agency_name, borough"
+    return (
+        f"WITH arrivals AS (SELECT run_date, run_id, _seq, {_COERCED_FIELDS} FROM (SELECT DISTINCT * FROM raw_requests)), "
+        "loaded AS (SELECT *, CAST(timezone('UTC', created_date) AS DATE) AS request_date FROM arrivals "
+        "WHERE unique_key IS NOT NULL AND created_date IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY run_date DESC, run_id DESC, _seq DESC) = 1) "
+        f"SELECT {columns}, count(*) AS requests FROM (SELECT {columns} FROM loaded UNION ALL "
+        f"SELECT {columns} FROM stored_requests WHERE unique_key NOT IN (SELECT unique_key FROM loaded)) GROUP BY ALL"
+    )
+
+
+REPORT_SUMMARIES_SQL = _summaries_sql()

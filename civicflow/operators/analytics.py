@@ -4,6 +4,9 @@ Each report reads the whole table. The anchor (the newest creation date) is a sc
 subquery, so on a table partitioned by ``request_date`` the date filters prune partitions
 instead of scanning every date. Groupings are partial-then-final hash aggregates and the
 top-k reports use ``TakeOrderedAndProject``, never a global sort.
+
+Instead of the table, the five daily reports also take a summary of it: rows with a column
+``requests``, each of which stands for that many requests.
 """
 
 from __future__ import annotations
@@ -34,13 +37,21 @@ def trailing_days(stored: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
     return stored.where((F.col(DATE) >= F.date_sub(anchor, days - 1)) & (F.col(DATE) <= anchor))
 
 
+def requests_in(df: DataFrame, condition: Column | None = None) -> Column:
+    """The number of requests, or of those that meet a condition, in rows or in a summary."""
+    if "requests" not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    requests = F.col("requests") if condition is None else F.when(condition, F.col("requests"))
+    return F.coalesce(F.sum(requests), F.lit(0).cast("bigint"))
+
+
 def status_counts(df: DataFrame) -> list[Column]:
     """total, closed (status exactly 'Closed') and open (any other non-null status)."""
     status = F.col("status")
     return [
-        F.count(F.lit(1)).alias("total_requests"),
-        F.count_if(status == CLOSED_STATUS).alias("closed_requests"),
-        F.count_if(status != CLOSED_STATUS).alias("open_requests"),
+        requests_in(df).alias("total_requests"),
+        requests_in(df, status == CLOSED_STATUS).alias("closed_requests"),
+        requests_in(df, status != CLOSED_STATUS).alias("open_requests"),
     ]
 
 
@@ -71,7 +82,7 @@ def top_labels(
         rows = rows.where(F.col(label).isNotNull())
     return (
         rows.groupBy(label)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(requests_in(rows).alias("count"))
         .orderBy(F.desc("count"), F.asc_nulls_first(label))
         .limit(k)
     )
@@ -92,7 +103,7 @@ def trend(stored: DataFrame, label: str, include_null: bool, days: int = REPORT_
         rows = rows.where(F.col(label).isNotNull())
     return (
         rows.groupBy(DATE, label)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(requests_in(rows).alias("count"))
         .orderBy(DATE, F.asc_nulls_first(label))
     )
 

@@ -4,6 +4,9 @@ A key only in the target keeps its row. A key in the batch takes every non-key c
 the batch (a null overwrites, and the creation time may change, moving the key to another
 date); ``loaded_at`` keeps the first load time. Spark chooses each join's strategy from the
 sizes it sees at run time.
+
+A batch may carry its arrivals (``run_id``, ``_seq``). Where the target has arrivals too, a row is
+merged only when it arrived after the stored one, so such batches may come in any order, and again.
 """
 
 from __future__ import annotations
@@ -14,15 +17,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.operators.marks import utc
-from civicflow.schema import KEY, REQUEST_FIELDS, STORED_COLUMNS
+from civicflow.schema import ARRIVAL, KEY, REQUEST_FIELDS, STORED_COLUMNS
 
 DATE = "request_date"
 
 
+def _arrivals(df: DataFrame) -> list[str]:
+    return [c for c in ARRIVAL if c in df.columns]
+
+
 def with_stored(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """The batch rows with ``old_date`` and ``old_loaded`` of their stored row, null for new keys."""
-    stored = target.select(KEY, F.col(DATE).alias("old_date"), F.col("loaded_at").alias("old_loaded"))
-    return batch.select(*REQUEST_FIELDS).join(stored, KEY, "left")
+    """The batch rows with ``old_date``, ``old_loaded`` and, if the target has it, ``old_arrival`` of
+    their stored row, null for new keys."""
+    stored = target.select(
+        KEY, F.col(DATE).alias("old_date"), F.col("loaded_at").alias("old_loaded"),
+        *([F.struct(*ARRIVAL).alias("old_arrival")] if _arrivals(target) else []),
+    )
+    return batch.select(*REQUEST_FIELDS, *_arrivals(batch)).join(stored, KEY, "left")
+
+
+def later_arrivals(placed: DataFrame) -> DataFrame:
+    """The rows from ``with_stored`` that arrived after their stored row, or have no arrival."""
+    if not _arrivals(placed):
+        return placed
+    old = F.col("old_arrival")
+    return placed.where(old["run_id"].isNull() | (F.struct(*ARRIVAL) > old))
 
 
 def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -46,12 +65,14 @@ def touched_dates(placed: DataFrame) -> DataFrame:
 
 def merge_rows(old_rows: DataFrame, placed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """``old_rows`` (the stored rows of the touched dates, or all) after the merge of the rows
-    from ``with_stored``."""
-    kept = old_rows.select(*STORED_COLUMNS).join(placed.select(KEY), KEY, "left_anti")
+    from ``with_stored``. Stored arrivals stay where the batch has none."""
+    arrivals = _arrivals(old_rows)
+    kept = old_rows.select(*STORED_COLUMNS, *arrivals).join(placed.select(KEY), KEY, "left_anti")
     updated = placed.select(
         *REQUEST_FIELDS,
         F.coalesce("old_loaded", F.lit(utc(run_ts))).alias("loaded_at"),
         F.to_date("created_date").alias(DATE),
+        *[c if c in placed.columns else F.col("old_arrival")[c].alias(c) for c in arrivals],
     )
     return kept.unionByName(updated)
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.operators import analytics, clean, marks, quality
+from civicflow.operators import clean, marks, quality
 from civicflow.plans.reporting import write_reports
 from civicflow.plans.state import MarkStore
 from civicflow.schema import REQUEST_FIELDS
@@ -141,10 +141,8 @@ def incremental_run(
     batch = clean.keep_last_arrival(fresh.drop("feed")).select(*REQUEST_FIELDS)
     table.upsert(batch, run_ts)
 
-    stored = table.read()
     overall = "PASS" if verdicts.where(F.col("verdict") == "FAIL").isEmpty() else "FAIL"
-    newest = table.newest_dates(analytics.REPORT_DAYS)
-    write_reports(stored, f"{paths.reports}/{run_date.isoformat()}", overall, run_ts, newest)
+    write_reports(table.summary(), f"{paths.reports}/{run_date.isoformat()}", overall, run_ts)
 
     if stop_before_marks:
         raise StopBeforeMarks(f"run of {run_date} stopped before saving marks")

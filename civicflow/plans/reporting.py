@@ -24,28 +24,24 @@ REPORTS = {
 }
 
 
-def write_reports(
-    stored: DataFrame, out: str, verdict: str | None, run_ts=None, newest_dates=None
-) -> None:
+def write_reports(stored: DataFrame, out: str, verdict: str | None, run_ts=None) -> None:
     """Write the five report tables, the metrics CSV, the per-borough chart series, the long
-    report table and (when given) the run's PASS/FAIL verdict under ``out``. ``newest_dates``
-    (the table's newest dates from partition metadata) limits the daily metrics to them.
+    report table and (when given) the run's PASS/FAIL verdict under ``out``. ``stored`` holds the
+    stored requests or their summary.
 
     Every report is a small result (at most a few hundred rows), so each is written as one
     file. The independent writes are submitted from a few threads so that their Spark jobs
     run side by side; each reads only the dates it needs (partition pruning on the date).
     """
-    reports = dict(REPORTS)
-    reports["daily_metrics"] = lambda df: analytics.daily_metrics(df, newest=newest_dates)
     writes = [
         lambda name=name, report=report: report(stored).coalesce(1).write.mode("overwrite").parquet(
             f"{out}/{name}"
         )
-        for name, report in reports.items()
+        for name, report in REPORTS.items()
     ]
     writes.append(
         lambda: write_metrics_csv(
-            analytics.daily_metrics(stored, newest=newest_dates), f"{out}/latest_metrics_csv"
+            analytics.daily_metrics(stored), f"{out}/latest_metrics_csv"
         )
     )
     writes.append(

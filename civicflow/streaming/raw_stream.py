@@ -6,11 +6,9 @@ resumes where the last committed micro-batch ended.
 
 Each micro-batch runs in ``foreachBatch``: clean (last arrival per key), check quality
 (advisory), merge, write the metrics report and an audit row keyed by the batch id.
-Micro-batches may bring runs in any order, so the merge is made order-independent with an
-append-only log of applied arrivals: a batch row is applied only when its arrival
-(run_id, _seq) is later than every arrival already applied for its key by an earlier batch.
-Because the table is merged before the log is written and a batch ignores its own log
-entries, a replayed batch reaches the same table (``foreachBatch`` is at-least-once).
+Micro-batches may bring runs in any order, and a stopped one comes again, since ``foreachBatch`` is
+at-least-once. The table keeps the arrival (run_id, _seq) of each row with the row, and merges only
+later ones. The state of the stream thus has one entry for each key, and changes together with it.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from civicflow.operators import analytics, clean, quality
-from civicflow.schema import ARRIVAL, KEY, RAW_LAYER_SCHEMA, REQUEST_FIELDS
-from civicflow.tables import RequestTable, path_has_files, remove_own_folder
+from civicflow.schema import ARRIVAL, RAW_LAYER_SCHEMA, REQUEST_FIELDS
+from civicflow.tables import RequestTable, remove_own_folder
 
 
 class StopStream(RuntimeError):
@@ -39,10 +37,6 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    @property
-    def applied(self) -> str:
-        return f"{self.root}/applied_arrivals"
-
     @property
     def run_counts(self) -> str:
         return f"{self.root}/run_counts"
@@ -71,8 +65,8 @@ def apply_batch(
 ) -> None:
     """Clean, check and merge one micro-batch of raw-layer rows.
 
-    ``crash_after_merge`` stops the batch right after the table merge, before the arrival log
-    and the audit are written, as a lost driver would.
+    ``crash_after_merge`` stops the batch right after the table merge, before the report and the
+    audit are written, as a lost driver would.
     """
     rows = rows.where(F.col("_seq").isNotNull())
     coerced = clean.drop_incomplete(clean.coerce_fields(clean.conform_schema(rows, keep=ARRIVAL)))
@@ -81,29 +75,14 @@ def apply_batch(
     last.write.mode("overwrite").parquet(staged_path)
     last = spark.read.parquet(staged_path)
 
-    if path_has_files(spark, paths.applied):
-        applied = spark.read.parquet(paths.applied).where(F.col("batch_id") != batch_id)
-        earlier = applied.join(last.select(KEY), KEY, "left_semi").groupBy(KEY).agg(
-            F.max(F.struct(*ARRIVAL)).alias("_applied")
-        )
-        last = last.join(earlier, KEY, "left").where(
-            F.col("_applied").isNull() | (F.struct(*ARRIVAL) > F.col("_applied"))
-        ).drop("_applied")
-
     report = quality.quality_report(last.withColumn("batch_id", F.lit(batch_id)), ["batch_id"],
                                     spark.createDataFrame([(batch_id,)], "batch_id BIGINT"))
     _partitioned_overwrite(report, paths.quality, "batch_id")
 
-    table.upsert(last.select(*REQUEST_FIELDS), batch_ts)
+    table.upsert(last, batch_ts)
     if crash_after_merge:
         raise StopStream(f"stopped in micro-batch {batch_id}")
-    _partitioned_overwrite(
-        last.select(KEY, *ARRIVAL, F.lit(batch_id).cast("bigint").alias("batch_id")), paths.applied, "batch_id"
-    )
-    newest = table.newest_dates(analytics.REPORT_DAYS)
-    analytics.daily_metrics(table.read(), newest=newest).coalesce(1).write.mode("overwrite").parquet(
-        paths.metrics
-    )
+    analytics.daily_metrics(table.summary()).coalesce(1).write.mode("overwrite").parquet(paths.metrics)
     verdict = quality.verdicts(report, ["batch_id"]).first()["verdict"]
     pulled = rows.dropDuplicates(ARRIVAL).count()
     counts = spark.createDataFrame(
@@ -128,9 +107,9 @@ def merge_raw_stream(
 
     All these files make one micro-batch, unless ``files_per_batch`` splits them.
     ``stop_in_batch`` makes that micro-batch stop after merging into the table and before
-    writing its arrival log, as a crash would; the stream then ends with ``StopStream``.
+    writing its report, as a crash would; the stream then ends with ``StopStream``.
     ``newest_first`` takes the newest files first, so later runs can be merged before
-    earlier ones; the arrival log keeps the result the same.
+    earlier ones; the stored arrivals keep the result the same.
     """
     table.create()
     reader = spark.readStream.schema(RAW_LAYER_SCHEMA).option("latestFirst", str(newest_first).lower())

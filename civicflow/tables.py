@@ -6,7 +6,11 @@ therefore appears at once, when its list is renamed into place: a run that stops
 only folders that no list names, and readers and reruns never see them. Dates left without rows
 are not listed. Of the dates that a merge does not touch, only keys are read.
 
-One writer at a time is assumed.
+Lists are numbered, and a merge publishes the number after the one that it read. Of two merges at the
+same time the later one therefore finds its number taken, and is done again on the newer table.
+
+Beside its rows each load stores their counts by date, status, complaint type, agency and borough, so
+reports need not count the table again.
 """
 
 from __future__ import annotations
@@ -18,12 +22,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from civicflow.operators.merge import merge_rows, touched_dates, with_stored
-from civicflow.schema import STORED_COLUMNS, STORED_SCHEMA
+from civicflow.operators.merge import later_arrivals, merge_rows, touched_dates, with_stored
+from civicflow.schema import ARRIVAL, STORED_COLUMNS, STORED_SCHEMA
 from civicflow.session import prepare, work_dir
 
 DATE = "request_date"
+SUMMARY_COLUMNS = [DATE, "status", "complaint_type", "agency_name", "borough"]
+# Stored rows also keep the arrival that they came from, if their load gave one.
+FILE_SCHEMA = StructType(STORED_SCHEMA.fields + [StructField(c, LongType()) for c in ARRIVAL])
+MERGE_ATTEMPTS = 10
+
+
+class VersionTaken(RuntimeError):
+    """Another writer has published a version since this one was read."""
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -79,34 +92,41 @@ class RequestTable:
     def _versions(self) -> list[str]:
         return [name for name in self._names("versions") if name.endswith(".json")]
 
-    def _loads(self) -> dict[str, str]:
-        """The newest list: each date with rows, as text, and the load that holds it."""
+    def _newest(self) -> tuple[int, dict[str, str]]:
+        """The newest version number, and its list: each date with rows, as text, and the load that holds it."""
         versions = self._versions()
         if not versions:
-            return {}
+            return -1, {}
         p, fs = _hadoop_path(self.spark, f"{self.path}/versions/{versions[-1]}")
         stream = fs.open(p)
         try:
-            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
+        return int(versions[-1].split(".")[0]), json.loads(text)
 
-    def _publish(self, loads: dict[str, str]) -> None:
-        """Make ``loads`` the newest list, by one rename."""
-        versions = self._versions()
-        number = int(versions[-1].split(".")[0]) + 1 if versions else 0
+    def _loads(self) -> dict[str, str]:
+        return self._newest()[1]
+
+    def _publish(self, loads: dict[str, str], after: int) -> None:
+        """Make ``loads`` the version after ``after``, by one rename."""
         draft, fs = _hadoop_path(self.spark, f"{self.path}/versions/{uuid.uuid4().hex}.draft")
         stream = fs.create(draft, False)
         stream.write(bytearray(json.dumps(loads, sort_keys=True).encode()))
         stream.close()
-        final, _ = _hadoop_path(self.spark, f"{self.path}/versions/{number:012d}.json")
-        if not fs.rename(draft, final):
-            raise RuntimeError(f"version {number} of {self.path} could not be published")
+        final, _ = _hadoop_path(self.spark, f"{self.path}/versions/{after + 1:012d}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            fs.delete(draft, False)
+            raise VersionTaken(f"version {after + 1} of {self.path} is taken")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write whole dates below a new load folder; returns its part of the list."""
+        """Write whole dates, and their counts, below a new load folder; returns its part of the list."""
         load = f"v{uuid.uuid4().hex}"
-        _clustered(rows.select(*STORED_COLUMNS)).write.partitionBy(DATE).parquet(f"{self.path}/data/load={load}")
+        folder = f"{self.path}/data/load={load}"
+        arrivals = [c if c in rows.columns else F.lit(None).cast("bigint").alias(c) for c in ARRIVAL]
+        _clustered(rows.select(*STORED_COLUMNS, *arrivals)).write.partitionBy(DATE).parquet(folder)
+        counts = self.spark.read.schema(FILE_SCHEMA).parquet(folder).groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("requests"))
+        counts.write.parquet(f"{self.path}/summaries/load={load}")
         names = self._names(f"data/load={load}")
         return {name.split("=", 1)[1]: load for name in names if name.startswith(f"{DATE}=")}
 
@@ -116,7 +136,10 @@ class RequestTable:
     def create(self) -> "RequestTable":
         """Create the table if absent; an existing table keeps its rows and schema."""
         if not self.exists():
-            self._publish({})
+            try:
+                self._publish({}, -1)
+            except VersionTaken:  # another writer has just created it
+                pass
         return self
 
     def as_view(self, view: str = "service_requests") -> str:
@@ -130,15 +153,36 @@ class RequestTable:
 
     def read(self) -> DataFrame:
         """The newest version; a frame read earlier keeps showing its own."""
-        folders = [f"{self.path}/data/load={load}/{DATE}={day}" for day, load in sorted(self._loads().items())]
+        return self._rows(self._loads()).select(*STORED_COLUMNS)
+
+    def _rows(self, loads: dict[str, str]) -> DataFrame:
+        folders = [f"{self.path}/data/load={load}/{DATE}={day}" for day, load in sorted(loads.items())]
         if not folders:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*STORED_COLUMNS)
+            return self.spark.createDataFrame([], FILE_SCHEMA)
+        reader = self.spark.read.schema(FILE_SCHEMA).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*FILE_SCHEMA.names)
+
+    def summary(self) -> DataFrame:
+        """Requests per date, status, complaint type, agency name and borough, as stored by the loads.
+
+        The reports of ``civicflow.operators.analytics`` accept it in place of the rows.
+        """
+        loads = self._loads()
+        if not loads:
+            return self.read().groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("requests"))
+        folders = [f"{self.path}/summaries/load={load}" for load in sorted(set(loads.values()))]
+        listed = self.spark.createDataFrame([(load, dt.date.fromisoformat(day)) for day, load in loads.items()], f"load STRING, {DATE} DATE")
+        reader = self.spark.read.schema(f"{DATE} DATE, {' STRING, '.join(SUMMARY_COLUMNS[1:])} STRING, requests BIGINT, load STRING")
+        counts = reader.option("basePath", f"{self.path}/summaries").parquet(*folders)
+        return counts.join(listed, ["load", DATE], "left_semi").select(*SUMMARY_COLUMNS, "requests")
 
     def load_snapshot(self, snapshot: DataFrame) -> "RequestTable":
-        """Replace the table's content with ``snapshot`` (rows with the stored columns)."""
-        self._publish(self._write(snapshot))
+        """Replace the table's content with ``snapshot`` (rows with the stored columns).
+
+        Fails with ``VersionTaken`` if another writer publishes meanwhile.
+        """
+        version, _ = self._newest()
+        self._publish(self._write(snapshot), version)
         return self
 
     def unused_loads(self) -> list[str]:
@@ -152,23 +196,53 @@ class RequestTable:
 
         New keys are inserted with ``loaded_at = run_ts``; stored keys take all eleven non-key
         columns from the batch and keep their first ``loaded_at``; a key may move to another
-        date. Replaying the same batch leaves the table unchanged.
+        date. Replaying the same batch leaves the table unchanged. With the columns ``run_id`` and
+        ``_seq`` in the batch, only rows that arrived after the stored ones are merged.
         """
-        staging = work_dir(self.spark, "merge-staging")
-        target = self.read()
-        with_stored(batch, target).write.parquet(staging)
-        placed = self.spark.read.parquet(staging)
-        submitted = placed.count()
-        if submitted == 0:
-            remove_own_folder(self.spark, staging)
-            return MergeOutcome(0)
+        return Merge(self, batch, run_ts).publish()
+
+
+class Merge:
+    """An upsert in two steps: its changes are written at once, and take effect with ``publish``."""
+
+    def __init__(self, table: RequestTable, batch: DataFrame, run_ts: dt.datetime):
+        self.table, self.run_ts = table, run_ts
+        self._prepare(batch)
+
+    def _prepare(self, batch: DataFrame) -> None:
+        table, spark = self.table, self.table.spark
+        self.version, self.loads = table._newest()
+        self.staging = work_dir(spark, "merge-staging")
+        target = table._rows(self.loads)
+        with_stored(batch, target).write.parquet(self.staging)
+        self.placed = spark.read.parquet(self.staging)
+        placed = later_arrivals(self.placed)
+        self.outcome = MergeOutcome(placed.count())
+        if not self.outcome.submitted:
+            return
         touched = sorted(r[0] for r in touched_dates(placed).collect())
-        written = self._write(merge_rows(target.where(F.col(DATE).isin(touched)), placed, run_ts))
-        untouched = {day: load for day, load in self._loads().items() if dt.date.fromisoformat(day) not in touched}
-        self._publish(untouched | written)
-        remove_own_folder(self.spark, staging)
-        rewritten = sorted(map(dt.date.fromisoformat, written))
-        return MergeOutcome(submitted, rewritten, dropped=[d for d in touched if d not in rewritten])
+        written = table._write(merge_rows(target.where(F.col(DATE).isin(touched)), placed, self.run_ts))
+        untouched = {day: load for day, load in self.loads.items() if dt.date.fromisoformat(day) not in touched}
+        self.loads = untouched | written
+        self.outcome.rewritten = sorted(map(dt.date.fromisoformat, written))
+        self.outcome.dropped = [d for d in touched if d not in self.outcome.rewritten]
+
+    def publish(self) -> MergeOutcome:
+        """Make the merge visible. If another writer published since it was prepared, it is first
+        prepared again on the newer table; after several such attempts ``VersionTaken`` is raised."""
+        for attempt in range(MERGE_ATTEMPTS):
+            try:
+                if self.outcome.submitted:
+                    self.table._publish(self.loads, self.version)
+                break
+            except VersionTaken:
+                if attempt == MERGE_ATTEMPTS - 1:
+                    raise
+                staging = self.staging
+                self._prepare(self.placed.drop("old_date", "old_loaded", "old_arrival"))
+                remove_own_folder(self.table.spark, staging)
+        remove_own_folder(self.table.spark, self.staging)
+        return self.outcome
 
 
 def write_metrics_csv(metrics: DataFrame, path: str) -> None:

@@ -46,6 +46,7 @@ WHOLE_RUN_CASES = [
     (tables.create_table, tables.CREATE_TABLE_SQL),
     (tables.upsert_changes, tables.UPSERT_CHANGES_SQL),
     (tables.upsert_touched_dates, tables.UPSERT_TOUCHED_DATES_SQL),
+    (tables.overlapping_merges, tables.OVERLAPPING_MERGES_SQL),
     (tables.refreshed_daily_metrics, tables.REFRESHED_DAILY_METRICS_SQL),
     (tables.refreshed_top_complaints, tables.REFRESHED_TOP_COMPLAINTS_SQL),
     (tables.rebuild_from_raw, tables.REBUILD_FROM_RAW_SQL),

@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 
-from civicflow.operators import merge
+from pyspark.sql import functions as F
+
+from civicflow.operators import analytics, merge
 from civicflow.schema import REQUEST_FIELDS, STORED_COLUMNS, STORED_SCHEMA
 from civicflow.session import work_dir
-from civicflow.tables import RequestTable
+from civicflow.tables import SUMMARY_COLUMNS, Merge, RequestTable, VersionTaken
 
 RUN1 = dt.datetime(2026, 4, 1, 11, tzinfo=dt.timezone.utc)
 RUN2 = dt.datetime(2026, 4, 2, 11, tzinfo=dt.timezone.utc)
@@ -151,3 +153,54 @@ def test_merge_stopped_at_any_step_shows_the_old_table(spark, monkeypatch):
         assert t.read().count() == 2
     # The stopped load and the replayed one; the first load still holds 2 March.
     assert len(t.unused_loads()) == 2
+
+
+def test_overlapping_merges_lose_no_key(spark):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    day = dt.datetime(2026, 3, 1, 9)
+    t.upsert(_batch(spark, [_row(1, day, "Open")]), RUN1)
+    first = Merge(t, _batch(spark, [_row(2, day, "Open"), _row(4, day, "Open")]), RUN1)
+    second = Merge(t, _batch(spark, [_row(3, day, "Open"), _row(4, day, "Closed")]), RUN2)
+    assert set(_state(t)) == {1}  # nothing is visible before it is published
+    first.publish()
+    assert set(_state(t)) == {1, 2, 4}
+    assert second.publish().submitted == 2
+    state = _state(t)
+    assert {k: r["status"] for k, r in state.items()} == {1: "Open", 2: "Open", 3: "Open", 4: "Closed"}
+    assert state[4]["loaded_at"] == RUN1.replace(tzinfo=None) and state[3]["loaded_at"] == RUN2.replace(tzinfo=None)
+
+
+def test_merge_that_cannot_be_published_fails(spark, monkeypatch):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    day = dt.datetime(2026, 3, 1, 9)
+    late = Merge(t, _batch(spark, [_row(2, day, "Open")]), RUN1)
+    t.upsert(_batch(spark, [_row(1, day, "Open")]), RUN1)
+    monkeypatch.setattr("civicflow.tables.MERGE_ATTEMPTS", 1)
+    with pytest.raises(VersionTaken):
+        late.publish()
+    assert set(_state(t)) == {1}
+
+
+def test_batches_with_arrivals_may_come_in_any_order(spark):
+    day = dt.datetime(2026, 3, 1, 9)
+    batches = [(run, [_row(k, day + dt.timedelta(days=run % 3), f"run {run}") for k in range(run, run + 4)]) for run in (5, 2, 7, 2, 4, 7)]
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    for run, rows in batches:
+        t.upsert(_batch(spark, rows).withColumns({"run_id": F.lit(run).cast("long"), "_seq": F.col("unique_key")}), RUN1)
+    last = {k: max(run for run, rows in batches if k in {r[0] for r in rows}) for k in range(2, 11)}
+    assert {k: r["status"] for k, r in _state(t).items()} == {k: f"run {run}" for k, run in last.items()}
+    t.upsert(_batch(spark, [_row(7, day, "plain")]), RUN2)  # a batch without arrivals always counts as newer
+    t.upsert(_batch(spark, [_row(7, day, "old")]).withColumns({"run_id": F.lit(6).cast("long"), "_seq": F.lit(1).cast("long")}), RUN2)
+    assert _state(t)[7]["status"] == "plain"
+
+
+def test_summary_follows_each_load(spark):
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    assert t.summary().count() == 0
+    days = [dt.datetime(2026, 3, d, 9) for d in range(1, 10)]
+    for rows in ([_row(k, d, "Open") for k, d in enumerate(days)], [_row(3, days[8], "Closed"), _row(20, days[0], None)], [_row(0, days[5], "x")]):
+        t.upsert(_batch(spark, rows), RUN1)
+        counted = t.read().groupBy(*SUMMARY_COLUMNS).count()
+        assert sorted(map(tuple, t.summary().collect()), key=repr) == sorted(map(tuple, counted.collect()), key=repr)
+        for report in (analytics.daily_report, analytics.chart_series):
+            assert sorted(map(tuple, report(t.summary()).collect()), key=repr) == sorted(map(tuple, report(t.read()).collect()), key=repr)

@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,78 +13,47 @@ from civicflow.operators import marks
 from civicflow.plans.daily import RunPaths, incremental_run
 from civicflow.plans.state import MarkStore
 from civicflow.session import prepare
-from civicflow.sources.api_source import DEFAULT_PAGE_SIZE, pull_pages
-from civicflow.sources.pages import page_stats
+from civicflow.sources.api_source import DEFAULT_PAGE_SIZE, pull_all
 from civicflow.tables import RequestTable
 
-PAGE_LOG_SCHEMA = "run_id BIGINT, feed STRING, page INT, page_size INT, fetched_at TIMESTAMP, payload STRING"
-PAGES_AT_ONCE = 5
+FEEDS_PER_SECOND = 1_000_000
 log = logging.getLogger(__name__)
 
-# Asked for a feed, a mark and the first and last page number, gives page, page_size and payload.
-Service = Callable[[str, str, int, int], DataFrame]
-
-
-def api_service(
-    spark: SparkSession, options: Callable[[str], dict[str, str]], page_size: int = DEFAULT_PAGE_SIZE
-) -> Service:
-    """The live API; ``options(feed)`` gives the source options, such as ``endpoint`` and ``app_token``."""
-    def ask(feed: str, mark: str, first: int, last: int) -> DataFrame:
-        return pull_pages(
-            spark, feed, 0, mark, page_size, max_pages=last - first + 1, first_page=str(first), **options(feed)
-        ).select("page", "page_size", "payload")
-
-    return ask
+# Given a feed and its mark, the source options of the feed, such as ``endpoint`` and ``app_token``.
+FeedOptions = Callable[[str, str], dict[str, str]]
 
 
 def pull_feeds(
-    spark: SparkSession, paths: RunPaths, feeds: list[str], run_ts: dt.datetime, service: Service
+    spark: SparkSession, paths: RunPaths, feeds: list[str], run_ts: dt.datetime, options: FeedOptions, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Request each feed's records after its saved or default mark; return the page log of this run.
 
-    Pages are requested a few at a time until one is short. They are written below the run's
-    folder, so no request is repeated later. A feed whose requests fail is logged and left out,
-    which leaves its mark as it is.
+    All feeds are pulled in one Spark job, and their pages are written below the run's folder, so
+    no request is repeated later. A feed whose requests fail is logged and left out, which leaves its
+    mark as it is.
     """
     named = spark.createDataFrame([(f,) for f in feeds], "feed STRING")
     current = marks.with_defaults(MarkStore(spark, paths.marks).read(), named, run_ts)
-    literal = F.date_format("watermark", marks.LITERAL_FORMAT)
-    literals = dict(current.where(F.col("feed").isin(feeds)).select("feed", literal).collect())
-    pulled = spark.createDataFrame([], PAGE_LOG_SCHEMA)
-    for number, feed in enumerate(sorted(feeds)):
-        # Pulls are numbered by time and then by feed name, which is their arrival order.
-        run_id = int(marks.utc(run_ts).timestamp()) * 1000 + number
-        try:
-            answered = _pull(spark, f"{paths.root}/page_log/run_id={run_id}", run_id, feed, literals[feed], run_ts, service)
-        except PySparkException as error:
-            log.error("feed %s could not be pulled: %s", feed, type(error).__name__)
-            continue
-        pulled = pulled.unionByName(answered)
-    return pulled
-
-
-def _pull(
-    spark: SparkSession, path: str, run_id: int, feed: str, mark: str, run_ts: dt.datetime, service: Service
-) -> DataFrame:
-    """All pages of one feed, up to the first short one and those requested together with it."""
-    written: list[str] = []
-    while True:
-        first = len(written) * PAGES_AT_ONCE + 1
-        written.append(f"{path}/first_page={first}")
-        service(feed, mark, first, first + PAGES_AT_ONCE - 1).select(
-            F.lit(feed).alias("feed"), "page", "page_size", F.lit(marks.utc(run_ts)).alias("fetched_at"), "payload"
-        ).write.mode("overwrite").parquet(written[-1])
-        log_rows = spark.read.parquet(written[-1]).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        full = page_stats(log_rows).where("object_rows = page_size AND NOT malformed").count()
-        if full < PAGES_AT_ONCE:
-            return spark.read.parquet(*written).withColumn("run_id", F.lit(run_id).cast("bigint")).select(
-                "run_id", "feed", "page", "page_size", "fetched_at", "payload"
-            )
+    literals = dict(current.select("feed", F.date_format("watermark", marks.LITERAL_FORMAT)).collect())
+    # Pulls are numbered by time and then by feed name, which is their arrival order.
+    first = int(marks.utc(run_ts).timestamp()) * FEEDS_PER_SECOND
+    pulls = [
+        {"run_id": first + number, "feed": feed, "mark": literals[feed], **options(feed, literals[feed])}
+        for number, feed in enumerate(sorted(set(feeds)))
+    ]
+    path = f"{paths.root}/page_log/{first}"
+    pull_all(spark, pulls, page_size).write.mode("overwrite").parquet(path)
+    answered = spark.read.parquet(path)
+    failed = answered.where(F.col("error").isNotNull()).select("feed", "error").collect()
+    for feed, error in failed:
+        log.error("feed %s could not be pulled: %s", feed, error)
+    pages = answered.where(~F.col("feed").isin([feed for feed, _ in failed]))
+    return pages.select("run_id", "feed", "page", "page_size", F.lit(marks.utc(run_ts)).alias("fetched_at"), "payload")
 
 
 def live_run(
-    spark: SparkSession, paths: RunPaths, feeds: list[str], run_ts: dt.datetime, service: Service
+    spark: SparkSession, paths: RunPaths, feeds: list[str], run_ts: dt.datetime, options: FeedOptions, page_size: int = DEFAULT_PAGE_SIZE
 ) -> RequestTable:
     """Pull all feeds and apply the daily run to all that they answered, however many pages."""
-    pages = pull_feeds(prepare(spark), paths, feeds, run_ts, service)
+    pages = pull_feeds(prepare(spark), paths, feeds, run_ts, options, page_size)
     return incremental_run(spark, pages, paths, marks.utc(run_ts).date(), run_ts, page_cap=None)

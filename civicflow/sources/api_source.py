@@ -7,31 +7,46 @@ order (then key, so pages never overlap), ``LIMIT page_size OFFSET (page - 1) *
 The paging stop rule (discard pages after the first short one) is applied afterwards on the
 fetched pages by ``civicflow.sources.pages.accept_pages``, exactly as for logged pulls.
 
+``spark.read.format("civicflow_feeds")`` pulls many feeds in one job, one input partition for each
+feed. It asks for one page after another until a page is short, however many there are. A feed that
+keeps failing gives a row with its error instead of failing the job.
+
 Transports: ``http`` (default) POSTs with ``urllib``; an HTTP error fails the task with no
 retry of its own (Spark's task retry applies) and the token never appears in error text.
-``files`` reads ``page-<n>.json`` from a folder, to replay recorded responses.
+``files`` reads ``page-<n>.json`` from a folder that all executors reach, to replay recorded responses.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from itertools import count
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from civicflow.schema import REQUEST_FIELDS
+from civicflow.sources.pages import ENVELOPE_MEMBERS
 
 FORMAT = "civicflow_api"
+FEEDS_FORMAT = "civicflow_feeds"
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_MAX_PAGES = 5
 DEFAULT_TIMEOUT_SEC = 60
+DEFAULT_ATTEMPTS = 3
+DEFAULT_PAUSE_SEC = 1.0
+PULLED = pa.schema([
+    ("run_id", pa.int64()), ("feed", pa.string()), ("page", pa.int32()), ("page_size", pa.int32()),
+    ("fetched_at", pa.timestamp("us", "UTC")), ("payload", pa.string()), ("error", pa.string()),
+])
 
 
 def page_query(mark_literal: str, page: int, page_size: int) -> str:
@@ -71,11 +86,30 @@ def _fetch_http(options: dict, page: int) -> str:
 
 
 def _fetch_file(options: dict, page: int) -> str | None:
-    path = os.path.join(options["folder"], f"page-{page}.json")
-    if not os.path.exists(path):
+    store, folder = fs.FileSystem.from_uri(options["folder"])
+    path = f"{folder}/page-{page}.json"
+    if store.get_file_info(path).type == fs.FileType.NotFound:
         return None
-    with open(path, encoding="utf-8") as handle:
-        return handle.read()
+    with store.open_input_stream(path) as stream:
+        return stream.read().decode("utf-8")
+
+
+def _fetch(options: dict, page: int) -> str | None:
+    transport = options.get("transport", "http")
+    if transport not in ("http", "files"):
+        raise ValueError(f"unknown transport {transport}")
+    return _fetch_file(options, page) if transport == "files" else _fetch_http(options, page)
+
+
+def is_full(body: str, page_size: int) -> bool:
+    """True when a page holds exactly ``page_size`` records, so another page may follow."""
+    try:
+        found = json.loads(body)
+    except ValueError:
+        return False
+    if isinstance(found, dict):
+        found = next((found[m] for m in ENVELOPE_MEMBERS if isinstance(found.get(m), list)), [])
+    return isinstance(found, list) and sum(isinstance(r, dict) for r in found) == page_size
 
 
 class _Page(InputPartition):
@@ -93,10 +127,7 @@ class _PageReader(DataSourceReader):
         return [_Page(p) for p in range(first, first + pages)]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
-        if self.options.get("transport", "http") == "files":
-            body = _fetch_file(self.options, partition.page)
-        else:
-            body = _fetch_http(self.options, partition.page)
+        body = _fetch(self.options, partition.page)
         if body is not None:
             yield (partition.page, body, dt.datetime.now(dt.timezone.utc))
 
@@ -116,6 +147,80 @@ class ServiceRequestApi(DataSource):
         return _PageReader(dict(self.options))
 
 
+class _Pull(InputPartition):
+    def __init__(self, pull: dict):
+        self.pull = pull
+
+
+class _FeedReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def partitions(self) -> list[InputPartition]:
+        return [_Pull(pull) for pull in json.loads(self.options["pulls"])]
+
+    def read(self, partition: _Pull) -> Iterator[pa.RecordBatch]:
+        pull = partition.pull
+        options = {k: v for k, v in self.options.items() if k != "pulls"} | pull
+        page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
+
+        def row(page: int | None, body: str | None, error: str | None) -> pa.RecordBatch:
+            now = dt.datetime.now(dt.timezone.utc)
+            return pa.RecordBatch.from_pylist([{"run_id": pull["run_id"], "feed": pull["feed"], "page": page, "page_size": page_size,
+                                                "fetched_at": now, "payload": body, "error": error}], PULLED)
+
+        for page in count(1):
+            try:
+                body = _fetch_again(options, page)
+            except Exception as error:  # whatever a service does must not stop the other feeds
+                yield row(None, None, f"page {page}: {type(error).__name__}")
+                return
+            if body is None:
+                if page == 1:
+                    yield row(None, None, "page 1: no answer")
+                return
+            yield row(page, body, None)  # one page at a time, so a long pull needs no more memory
+            if not is_full(body, page_size):
+                return
+
+
+def _fetch_again(options: dict, page: int) -> str | None:
+    """One page, asked for a few times if the service fails."""
+    attempts = int(options.get("attempts", DEFAULT_ATTEMPTS))
+    for attempt in range(1, attempts + 1):
+        try:
+            return _fetch(options, page)
+        except (OSError, RuntimeError):
+            if attempt == attempts:
+                raise
+            time.sleep(float(options.get("pause", DEFAULT_PAUSE_SEC)) * attempt)
+
+
+class ServiceRequestFeeds(DataSource):
+    """Options: ``pulls`` (a JSON list of objects with ``run_id``, ``feed``, ``mark`` and any other
+    options of that feed), ``attempts`` for each page, ``pause`` in seconds between them, and those of
+    ``civicflow_api`` but for ``max_pages``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FEEDS_FORMAT
+
+    def schema(self) -> str:
+        return "run_id BIGINT, feed STRING, page INT, page_size INT, fetched_at TIMESTAMP, payload STRING, error STRING"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _FeedReader(dict(self.options))
+
+
+def pull_all(spark: SparkSession, pulls: list[dict], page_size: int = DEFAULT_PAGE_SIZE, **options: str) -> DataFrame:
+    """The pages of many pulls as page-log rows, with ``error`` set in the row of a pull that failed."""
+    spark.dataSource.register(ServiceRequestFeeds)
+    reader = spark.read.format(FEEDS_FORMAT).option("pulls", json.dumps(pulls)).option("page_size", page_size)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def pull_pages(
     spark: SparkSession,
     feed: str,

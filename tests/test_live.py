@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from civicflow.plans.daily import RunPaths
-from civicflow.plans.live import api_service, live_run
+from civicflow.plans.live import live_run
 from civicflow.plans.state import MarkStore
 from civicflow.session import work_dir
 
@@ -29,12 +29,13 @@ def test_feeds_with_and_without_marks_and_a_failing_feed(spark, tmp_path):
     saved = spark.createDataFrame([("north", old), ("west", old)], "feed STRING, watermark TIMESTAMP")
     MarkStore(spark, paths.marks).save(saved, run_ts - dt.timedelta(days=1))
 
-    def options(feed: str) -> dict[str, str]:
+    def options(feed: str, mark: str) -> dict[str, str]:
+        assert mark == ("2026-04-01T11:00:00" if feed == "south" else "2026-04-01T12:00:00")
         if feed == "west":
             return {"transport": "none"}
         return {"transport": "files", "folder": str(tmp_path / feed)}
 
-    table = live_run(spark, paths, ["south", "north", "west"], run_ts, api_service(spark, options, page_size=1))
+    table = live_run(spark, paths, ["south", "north", "west"], run_ts, options, page_size=1)
     assert sorted((r.unique_key, r.status) for r in table.read().collect()) == [
         (1, "Open"), (2, "Closed"), *((k, "Open") for k in range(3, 9))
     ]

@@ -23,6 +23,11 @@ REMEMBERED_WORDS = 400_000  # words whose scores a worker keeps; a full memory s
 PASS_WORDS = 1_000_000  # words scored at once, unless one text has more
 
 
+def words_of(text: str | None) -> list[str]:
+    """The lower-case words of a text. The pattern also takes signs such as a half, which are no letters."""
+    return [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def features(word: str) -> list[int]:
     """Ten hashed feature numbers of a lower-case word."""
     inner = len(word) // 2
@@ -93,7 +98,7 @@ class LanguageModel:
         by_language: list[list[np.ndarray]] = [[] for _ in self.languages]
         seen: dict[str, list[int]] = {}
         for text, language in texts:
-            words = LETTERS.findall(text.lower())
+            words = words_of(text)
             found = [seen[w] if w in seen else seen.setdefault(w, features(w)) for w in words]
             if found:
                 by_language[self.languages.index(language)].append(np.array(found))
@@ -157,7 +162,7 @@ class LanguageModel:
 
     def label(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text the probability of each language (columns) for each word (rows)."""
-        found = [LETTERS.findall(t.lower()) if t else [] for t in texts]
+        found = [words_of(t) for t in texts]
         out: list[np.ndarray] = []
         lo = 0
         while lo < len(found):

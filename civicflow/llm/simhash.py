@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import connected_components
@@ -27,7 +27,7 @@ from civicflow.llm.staging import stage
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 BLOCK_PAIRS = tuple(combinations(range(4), 2))
-# Above this many fingerprints a group is not one task's tree; see _crowded_links.
+# Above this many fingerprints a group is split into several trees; see _split_groups.
 TREE_SIZE = 20_000
 
 
@@ -122,25 +122,24 @@ def _signed(links: list[tuple[int, int]]) -> pd.DataFrame:
     return pd.DataFrame(np.array(links, np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
 
-def _crowded_links(rows: DataFrame, max_bits: int) -> DataFrame:
-    """Links in groups too large for one tree: fingerprints that agree outside some ``max_bits`` bits.
+def _split_groups(rows: DataFrame) -> DataFrame:
+    """Groups too large for one tree, split by more equal bits.
 
-    Inside a group two blocks are equal, so only the other 32 bits can differ. For each choice of
-    bits among them the fingerprints with these bits cleared meet, four at most.
+    Two blocks are equal in such a group. Of the four bytes in the other two blocks, two are equal as
+    well where at most two bits differ. The new groups have a key for each pair of bytes and its value,
+    and hold no more than the 65,536 values of the remaining bits.
     """
-    def masks(pair: tuple[int, int]) -> list[int]:
-        bits = [16 * block + k for block in range(4) if block not in pair for k in range(16)]
-        return [int(np.uint64(sum(1 << b for b in chosen)).view(np.int64)) for chosen in combinations(bits, max_bits)]
+    others = [[i for i in range(4) if i not in pair] for pair in BLOCK_PAIRS]
 
-    by_pair = F.array(*(F.lit(masks(p)) for p in BLOCK_PAIRS))
-    cleared = F.col("fingerprint").bitwiseAND(F.bitwise_not("mask"))
-    return (
-        rows.withColumn("mask", F.explode(F.get(by_pair, F.pmod("key", F.lit(8)))))
-        .groupBy("mask", cleared.alias("rest"))
-        .agg(F.min("fingerprint").alias("b"), F.collect_set("fingerprint").alias("all"))
-        .select(F.explode("all").alias("a"), "b")
-        .where("a <> b")
-    )
+    def byte(k: int) -> Column:
+        starts = F.array(*(F.lit(16 * other[k // 2] + 8 * (k % 2)) for other in others))
+        return F.call_function("shiftrightunsigned", F.col("fingerprint"), F.get(starts, F.pmod("key", F.lit(8)))).bitwiseAND(F.lit(0xFF))
+
+    keys = F.array(*(
+        F.lit(1 << 62) + F.col("key") * F.lit(1 << 19) + (byte(i) * F.lit(1 << 8) + byte(j)) * F.lit(8) + F.lit(n)
+        for n, (i, j) in enumerate(BLOCK_PAIRS)
+    ))
+    return rows.select(F.explode(keys).alias("key"), "fingerprint")
 
 
 def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, tree_size: int = TREE_SIZE) -> DataFrame:
@@ -157,12 +156,12 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, tree_size:
     rows = distinct.select(F.explode(keys).alias("key"), "fingerprint")
     sizes = stage(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "group-sizes")
     grouped = rows.join(sizes, "key")
-    trees = (
-        grouped.where(F.col("n") <= tree_size).select("key", "fingerprint")
+    small = grouped.where(F.col("n") <= tree_size).select("key", "fingerprint")
+    return (
+        small.union(_split_groups(grouped.where(F.col("n") > tree_size)))
         .repartition("key").sortWithinPartitions("key", "fingerprint")
         .mapInPandas(_search(max_bits), "a bigint, b bigint")
     )
-    return trees.union(_crowded_links(grouped.where(F.col("n") > tree_size), max_bits))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

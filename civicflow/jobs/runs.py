@@ -68,6 +68,14 @@ def catch_up_marks(spark: SparkSession, folder: str) -> DataFrame:
     return marks_history(MarkStore(spark, paths.marks), since_version=seed_version)
 
 
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's daily pulls from page log to saved mark, as the week's runs recorded them."""
+    _, paths, _ = _catch_up(spark, folder, "run_audit")
+    return spark.read.parquet(paths.run_counts).select(
+        "run_id", "feed", "run_date", "capped", "aborted", "pulled", "skipped", "upserted", "verdict", "mark_before", "mark_after"
+    )
+
+
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One audit row per landed run: rows pulled, rows merged and the quality verdict."""
     prepare(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,38 +12,11 @@ from civicflow.session import prepare, table
 
 FRESHNESS_TIME = dt.datetime(2026, 3, 20, 8, 45, tzinfo=dt.timezone.utc)
 
-_NEWEST = "(SELECT max(request_date) FROM service_requests)"
-_WEEK = f"request_date BETWEEN {_NEWEST} - INTERVAL 6 DAYS AND {_NEWEST}"
-
-# The five daily reports as Spark SQL over service_requests, each in the same long form.
-REPORT_STATEMENTS = {
-    "daily_metrics": (
-        "SELECT 'daily_metrics' AS report, request_date, CAST(NULL AS STRING) AS label, "
-        "stack(3, 'total_requests', total, 'closed_requests', closed, 'open_requests', open) AS (measure, value) "
-        "FROM (SELECT request_date, count(*) AS total, count_if(status = 'Closed') AS closed, "
-        "count_if(status <> 'Closed') AS open FROM service_requests GROUP BY request_date "
-        "ORDER BY request_date DESC LIMIT 7)"
-    ),
-    "top_complaints": (
-        f"SELECT 'top_complaints' AS report, {_NEWEST} AS request_date, complaint_type AS label, "
-        "'count' AS measure, count(*) AS value FROM service_requests "
-        f"WHERE request_date = {_NEWEST} GROUP BY complaint_type ORDER BY value DESC, label NULLS FIRST LIMIT 10"
-    ),
-    "top_agencies": (
-        f"SELECT 'top_agencies' AS report, {_NEWEST} AS request_date, agency_name AS label, "
-        "'count' AS measure, count(*) AS value FROM service_requests "
-        f"WHERE request_date = {_NEWEST} AND agency_name IS NOT NULL "
-        "GROUP BY agency_name ORDER BY value DESC, label LIMIT 10"
-    ),
-    "borough_trends": (
-        "SELECT 'borough_trends' AS report, request_date, borough AS label, 'count' AS measure, count(*) AS value "
-        f"FROM service_requests WHERE {_WEEK} AND borough IS NOT NULL GROUP BY request_date, borough"
-    ),
-    "status_trends": (
-        "SELECT 'status_trends' AS report, request_date, status AS label, 'count' AS measure, count(*) AS value "
-        f"FROM service_requests WHERE {_WEEK} GROUP BY request_date, status"
-    ),
-}
+
+def report_statements() -> list[str]:
+    """The statements of ``daily_reports.sql``, which can also be run in any Spark SQL client."""
+    script = files("civicflow.jobs").joinpath("daily_reports.sql").read_text(encoding="utf-8")
+    return [statement.strip() for statement in script.split(";") if statement.strip()]
 
 
 def query_requests(spark: SparkSession, folder: str, statement: str) -> DataFrame:
@@ -53,7 +27,7 @@ def query_requests(spark: SparkSession, folder: str, statement: str) -> DataFram
 
 def reports_by_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The five daily reports in one long table, each from its SQL statement."""
-    return query_requests(spark, folder, " UNION ALL ".join(f"({s})" for s in REPORT_STATEMENTS.values()))
+    return query_requests(spark, folder, " UNION ALL ".join(f"(\n{s}\n)" for s in report_statements()))
 
 
 def agency_backlog(spark: SparkSession, folder: str) -> DataFrame:

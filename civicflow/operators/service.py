@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions import parse_mark
-from civicflow.operators.marks import utc
+from civicflow.operators.marks import normalize_watermark, utc
 
 
 def agency_backlog(stored: DataFrame) -> DataFrame:
@@ -58,9 +57,10 @@ def closing_times(stored: DataFrame) -> DataFrame:
 def feed_freshness(state: DataFrame, raw: DataFrame, run_ts: dt.datetime, limit_hours: float = 48) -> DataFrame:
     """Hours from each feed's saved mark to the run time; ``stalled`` above the limit.
 
-    A feed that never completed a run has no mark, and nulls in all columns but its name.
+    A feed that never completed a run has no mark, and nulls in all columns but its name. A mark that
+    does not parse fails the query.
     """
     feeds = state.select("feed").union(raw.select("feed")).distinct()
-    marks = state.select("feed", parse_mark("watermark").alias("watermark"))
+    marks = normalize_watermark(state).select("feed", "watermark")
     hours = (F.unix_micros(F.lit(utc(run_ts))) - F.unix_micros("watermark")) / 3.6e9
     return feeds.join(marks, "feed", "left").withColumn("hours", hours).withColumn("stalled", F.col("hours") > limit_hours)

@@ -10,7 +10,8 @@ One run, for run date D and run time T (both arguments; no clock is read):
 5. report quality per feed batch (advisory: failures never block the load);
 6. merge into the date-partitioned table;
 7. write the five reports, the metrics CSV and the chart series;
-8. save the marks, last, never moving them back, and append a run-count row per feed.
+8. save the marks, last, never moving them back, and append an audit row per feed: what was pulled,
+   skipped and merged, and whether the page cap cut the pull short.
 
 Because the marks are saved only after the table and reports, a run that fails earlier is
 simply rerun: it reads the same marks, takes the same pages, replaces the same raw landing,
@@ -92,9 +93,9 @@ def pulls_of_day(pages: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def write_run_counts(counts: DataFrame, path: str) -> None:
-    """Append audit rows; a rerun replaces the rows of its own runs (keyed by run id)."""
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_id"
+    """Append audit rows; a rerun of a day replaces the rows of that day."""
+    counts.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_date"
     ).parquet(path)
 
 
@@ -123,12 +124,12 @@ def incremental_run(
         runs.select("run_id"), "run_id", "left_semi"
     )
     coerced = clean.coerce_fields(clean.conform_schema(landed, keep=["run_id", "_seq", "feed"]))
-    fresh = marks.incremental_filter(clean.drop_incomplete(coerced), current)
-    # The day's new records feed the quality report, the merge, the marks and the audit;
-    # staging them once cuts the lineage so none of those recomputes parsing and filtering.
+    # The day's records feed the quality report, the merge, the marks and the audit; staging them
+    # once cuts the lineage so none of those recomputes parsing.
     staged = f"{paths.staging}/{run_date.isoformat()}"
-    fresh.write.mode("overwrite").parquet(f"{staged}/fresh")
-    fresh = spark.read.parquet(f"{staged}/fresh")
+    coerced.write.mode("overwrite").parquet(f"{staged}/records")
+    coerced = spark.read.parquet(f"{staged}/records")
+    fresh = marks.incremental_filter(clean.drop_incomplete(coerced), current)
     per_feed = clean.keep_last_arrival(fresh, key=["feed", "unique_key"]).select("feed", *REQUEST_FIELDS)
     per_feed.write.mode("overwrite").parquet(f"{staged}/per_feed")
     per_feed = spark.read.parquet(f"{staged}/per_feed")
@@ -150,22 +151,22 @@ def incremental_run(
     new_marks = marks.advance_marks(current, marks.batch_marks(per_feed))
     store.save(new_marks.select("feed", "watermark"), run_ts)
 
-    pulled = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("pulled"))
+    before = current.select("feed", F.col("watermark").alias("mark_before"))
+    late = F.col("created_date") <= F.col("mark_before")
+    pulled = coerced.join(before, "feed").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pulled"), F.count_if(late).alias("skipped")
+    )
     upserted = per_feed.groupBy("feed").agg(F.count(F.lit(1)).alias("upserted"))
-    counts = (
-        runs.join(pulled, "run_id", "left")
-        .join(upserted, "feed", "left")
-        .join(verdicts, "feed", "left")
-        .select(
-            "run_id",
-            "feed",
-            "run_date",
-            F.coalesce("pulled", F.lit(0)).cast("bigint").alias("pulled"),
-            F.coalesce("upserted", F.lit(0)).cast("bigint").alias("upserted"),
-            F.coalesce("verdict", F.lit("FAIL")).alias("verdict"),
-        )
+    after = new_marks.select("feed", F.col("watermark").alias("mark_after"))
+    audit = runs.join(pulled, "run_id", "left").join(before, "feed")
+    for found in (upserted, verdicts, after):
+        audit = audit.join(found, "feed", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pulled", "skipped", "upserted")]
+    audit = audit.select(
+        "run_id", "feed", "run_date", "capped", "aborted", *counts, F.coalesce("verdict", F.lit("FAIL")).alias("verdict"),
+        "mark_before", "mark_after",
     )
-    write_run_counts(counts, paths.run_counts)
+    write_run_counts(audit, paths.run_counts)
     return table
 
 

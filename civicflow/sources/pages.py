@@ -102,6 +102,14 @@ def accept_pages(stats: DataFrame, cap: int | None = PAGE_CAP) -> DataFrame:
     ).drop("_rank", "_breaks")
 
 
+def _capped(cap: int | None) -> Column:
+    """True for a run whose last page under the cap is full, so that more records may be left."""
+    if cap is None:
+        return F.lit(False)
+    full = (F.col("object_rows") == F.col("page_size")) & ~F.col("malformed")
+    return F.coalesce(F.bool_or(F.col("accepted") & (F.col("page") == cap) & full), F.lit(False))
+
+
 def paged_api_scan(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """The pages each logged pull accepts, with object-row counts (0 for a malformed page)."""
     stats = accept_pages(page_stats(pages), cap)
@@ -123,13 +131,7 @@ def api_page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("pages_logged"),
         F.count_if(accepted).cast("int").alias("pages_accepted"),
         F.sum(F.when(accepted & ~F.col("malformed"), F.col("object_rows")).otherwise(0)).cast("bigint").alias("_records"),
-        F.coalesce(
-            F.bool_or(
-                accepted & (F.col("page") == cap) & ~F.col("malformed")
-                & (F.col("object_rows") == F.col("page_size"))
-            ),
-            F.lit(False),
-        ).alias("capped"),
+        _capped(cap).alias("capped"),
         F.coalesce(F.bool_or(accepted & F.col("malformed")), F.lit(False)).alias("aborted"),
     )
     return per_run.select(
@@ -217,7 +219,7 @@ def landed_records(pages: DataFrame, cap: int | None = PAGE_CAP) -> tuple[DataFr
     A run's date is the UTC date of its earliest fetch; where several runs share a feed and
     date, only the highest run lands (a same-day rerun replaces the day), even with no rows.
     Returns (records with run_id, feed, run_date, _seq and the twelve fields; runs with
-    run_id, feed, run_date).
+    run_id, feed, run_date, capped and aborted, as in ``api_page_audit``).
     """
     # Per-page numbers are a few values per page; staging them avoids reparsing every body for
     # each of the small frames derived from them.
@@ -225,6 +227,7 @@ def landed_records(pages: DataFrame, cap: int | None = PAGE_CAP) -> tuple[DataFr
     runs = stats.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
         F.to_date(F.min("fetched_at")).alias("run_date"),
+        _capped(cap).alias("capped"),
         F.coalesce(F.bool_or(F.col("accepted") & F.col("malformed")), F.lit(False)).alias("aborted"),
     )
     latest = runs.groupBy("feed", "run_date").agg(F.max("run_id").alias("run_id"))
@@ -236,7 +239,7 @@ def landed_records(pages: DataFrame, cap: int | None = PAGE_CAP) -> tuple[DataFr
     records = records_of(pages, offsets)
     records = records.join(landing, "run_id")
     cols = ["run_id", "feed", "run_date", "_seq"] + REQUEST_FIELDS
-    return records.select(*cols), runs.select("run_id", "feed", "run_date")
+    return records.select(*cols), runs.select("run_id", "feed", "run_date", "capped", "aborted")
 
 
 def api_field_drift(pages: DataFrame) -> DataFrame:

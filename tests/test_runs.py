@@ -120,6 +120,35 @@ def test_catch_up_marks_match_a_day_by_day_simulation(spark, small):
     assert got == {f: (m, moved.get(f, 0)) for f, m in marks.items()}
 
 
+def test_run_audit_matches_a_day_by_day_simulation(spark, small):
+    from civicflow.operators.marks import normalize_watermark
+    from civicflow.schema import ACCEPTED_BOROUGHS
+    from civicflow.sources import pages as page_log
+
+    pages = spark.read.parquet(f"{small}/api_pages.parquet")
+    records, landed = page_log.landed_records(pages)
+    by_run: dict = {}
+    for r in records.collect():
+        by_run.setdefault(r["run_id"], []).append(r.asDict())
+    flags = {r["run_id"]: (r["capped"], r["aborted"]) for r in page_log.api_page_audit(pages).collect()}
+    saved = {r["feed"]: r["watermark"] for r in normalize_watermark(spark.read.parquet(f"{small}/load_state.parquet")).collect()}
+    expect = {}
+    for run in sorted(landed.collect(), key=lambda r: r["run_date"]):
+        before = saved.get(run["feed"], dt.datetime.combine(run["run_date"], dt.time(11)) - dt.timedelta(days=1))
+        rows = by_run.get(run["run_id"], [])
+        created = [brute.stamp(r["created_date"]) for r in rows]
+        kept = brute.clean([r for r, c in zip(rows, created) if c is not None and c > before])
+        good = bool(kept) and all(v[8] is None or v[8] in ACCEPTED_BOROUGHS for v in kept.values())
+        if kept:
+            saved[run["feed"]] = max(before, max(v[1] for v in kept.values()).replace(microsecond=0))
+        expect[run["run_id"]] = (
+            run["feed"], run["run_date"], *flags[run["run_id"]], len(rows), sum(c is not None and c <= before for c in created),
+            len(kept), "PASS" if good else "FAIL", before, saved.get(run["feed"]),
+        )
+    got = runs.run_audit(spark, small).collect()
+    assert len(got) == len(expect) and {r["run_id"]: tuple(r)[1:] for r in got} == expect
+
+
 def test_catch_up_table_matches_a_day_by_day_simulation(spark, small):
     from civicflow.operators.marks import normalize_watermark
     from civicflow.sources import pages as page_log

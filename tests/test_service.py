@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import parse_integral_long, parse_iso_timestamp
 from civicflow.jobs import quality, reports, runs, service
+from civicflow.operators import service as service_rules
 from civicflow.sources.pages import parse_pages
 from expected import duck, rows_of
 
@@ -61,3 +62,9 @@ def test_runs_without_clean_rows(spark, tmp_path, small):
     for job in (quality.dq_unique, quality.dq_accepted_values):
         assert [(r.violations, r.passed, r.message) for r in job(spark, str(tmp_path)).collect()] == [(0, True, None)]
     assert runs.run_counts(spark, str(tmp_path)).dtypes[0] == ("run_id", "bigint")
+
+
+def test_a_mark_that_does_not_parse_fails_the_freshness_report(spark):
+    state = spark.createDataFrame([("a", "2026-03-19T00:00:00Z"), ("b", "yesterday")], "feed string, watermark string")
+    with pytest.raises(Exception, match="unparseable mark"):
+        service_rules.feed_freshness(state, state, dt.datetime(2026, 3, 20)).collect()

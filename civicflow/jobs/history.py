@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.jobs.marks import FIRST_RAW_DAY, run_time
 from civicflow.operators import history, marks, paging
-from civicflow.session import prepare, table
+from civicflow.plans.backfill import load_history
+from civicflow.schema import REQUEST_FIELDS
+from civicflow.session import prepare, table, work_dir
+from civicflow.sources.pages import RAW_RECORD_SCAN_SQL
+from civicflow.tables import RequestTable
+
+HISTORY_RUN_TS = dt.datetime(2026, 4, 9, 12, tzinfo=dt.timezone.utc)
 
 
 def request_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +37,15 @@ def ordered_page_from(spark: SparkSession, folder: str, page: int | None = None)
     return paging.all_pages(stored) if page is None else paging.one_page(stored, page)
 
 
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after loading the one-time pull of older requests."""
+    prepare(spark)
+    root = work_dir(spark, "history_backfill")
+    target = RequestTable(spark, f"{root}/service_requests").load_snapshot(table(spark, folder, "stored_requests"))
+    load_history(table(spark, folder, "history_pages"), target, root, HISTORY_RUN_TS)
+    return target.read()
+
+
 def _sql() -> tuple[str, str]:
     from civicflow.jobs.cleaning import _COERCED_FIELDS
     from civicflow.jobs.marks import READ_WATERMARK_SQL
@@ -67,3 +84,22 @@ ORDERED_PAGE_FROM_SQL = (
     "SELECT CAST(position // 50000 AS INTEGER) AS page, * FROM (SELECT row_number() OVER "
     "(ORDER BY created_date, unique_key) - 1 AS position, * FROM stored_requests)"
 )
+
+
+def _backfill_sql() -> str:
+    from civicflow.jobs.pages import _clean_of
+
+    # DuckDB shortens numbers such as 40.50, so they are put in quotes as written.
+    written = r"""regexp_replace(payload, '("[a-z_]+"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')"""
+    pages = f"(SELECT * REPLACE ({written} AS payload) FROM history_pages)"
+    batch = _clean_of(RAW_RECORD_SCAN_SQL.replace("api_pages", pages))
+    fields = ", ".join(REQUEST_FIELDS)
+    return (
+        f"WITH batch AS ({batch}) SELECT {fields}, loaded_at, request_date FROM stored_requests "
+        "WHERE unique_key NOT IN (SELECT unique_key FROM batch) UNION ALL "
+        f"SELECT {', '.join(f'b.{c}' for c in REQUEST_FIELDS)}, coalesce(s.loaded_at, TIMESTAMPTZ '2026-04-09 12:00:00+00:00'), "
+        "CAST(timezone('UTC', b.created_date) AS DATE) FROM batch b LEFT JOIN stored_requests s ON b.unique_key = s.unique_key"
+    )
+
+
+HISTORY_BACKFILL_SQL = _backfill_sql()

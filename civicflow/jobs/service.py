@@ -7,6 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicflow.jobs.cleaning import _strip_sql
 from civicflow.operators import service
 from civicflow.session import prepare, table
 
@@ -46,6 +47,16 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return service.feed_freshness(table(spark, folder, "load_state"), table(spark, folder, "raw_requests"), FRESHNESS_TIME)
 
 
+def complaint_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusually many complaints of one type in a borough, against the four weeks before."""
+    return service.complaint_surges(table(prepare(spark), folder, "stored_requests"))
+
+
+def repair_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposals for all boroughs that fail the quality rule or are missing."""
+    return service.repair_boroughs(table(prepare(spark), folder, "stored_requests"))
+
+
 # SQL (DuckDB dialect, over views stored_requests, load_state and raw_requests).
 AGENCY_BACKLOG_SQL = """
 WITH r AS (SELECT agency, CAST(timezone('UTC', created_date) AS DATE) AS o,
@@ -63,3 +74,28 @@ SELECT agency, complaint_type, count(*) AS requests, quantile_disc(h, 0.5) AS me
 FROM (SELECT *, (epoch_us(closed_date) - epoch_us(created_date)) / 3.6e9 AS h FROM stored_requests WHERE closed_date >= created_date)
 GROUP BY agency, complaint_type
 """
+
+COMPLAINT_SURGES_SQL = """
+WITH counts AS (SELECT request_date, complaint_type, borough, count(*) AS n FROM stored_requests GROUP BY ALL),
+days AS (SELECT unnest(generate_series((SELECT min(request_date) FROM counts), (SELECT max(request_date) FROM counts), INTERVAL 1 DAY))::DATE AS day),
+filled AS (SELECT d.day, s.complaint_type, s.borough, coalesce(c.n, 0)::HUGEINT AS n
+           FROM (SELECT DISTINCT complaint_type, borough FROM counts) s CROSS JOIN days d LEFT JOIN counts c
+           ON c.request_date = d.day AND c.complaint_type IS NOT DISTINCT FROM s.complaint_type AND c.borough IS NOT DISTINCT FROM s.borough),
+summed AS (SELECT *, sum(n) OVER w AS total, sum(n * n) OVER w AS squares, count(*) OVER w AS before FROM filled
+           WINDOW w AS (PARTITION BY complaint_type, borough ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day AS request_date, complaint_type, borough, n::BIGINT AS count, total::DOUBLE / 28 AS mean,
+       sqrt((28 * squares - total * total)::DOUBLE) / 28 AS stddev
+FROM summed WHERE before = 28 AND 28 * n > total AND (28 * n - total) * (28 * n - total) > 9 * (28 * squares - total * total)
+"""
+
+REPAIR_BOROUGHS_SQL = f"""
+WITH valid AS (SELECT unnest(['BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND']) AS name),
+usual AS (SELECT incident_zip, borough, count(*) AS n FROM stored_requests
+          WHERE borough IN (SELECT name FROM valid) AND incident_zip IS NOT NULL GROUP BY incident_zip, borough
+          QUALIFY row_number() OVER (PARTITION BY incident_zip ORDER BY n DESC, borough) = 1)
+SELECT s.unique_key, s.borough, coalesce(v.name, u.borough) AS repaired,
+       CASE WHEN v.name IS NOT NULL THEN 'spelling' WHEN u.borough IS NOT NULL THEN 'zip' END AS source
+FROM stored_requests s LEFT JOIN valid v ON upper({_strip_sql('s.borough')}) = v.name
+LEFT JOIN usual u ON s.incident_zip = u.incident_zip
+WHERE s.borough IS NULL OR s.borough NOT IN (SELECT name FROM valid)
+"""

@@ -16,6 +16,7 @@ from expected import duck, rows_of
 
 @pytest.mark.parametrize("job, sql", [
     (service.agency_backlog, service.AGENCY_BACKLOG_SQL), (service.closing_times, service.CLOSING_TIMES_SQL),
+    (service.complaint_surges, service.COMPLAINT_SURGES_SQL), (service.repair_boroughs, service.REPAIR_BOROUGHS_SQL),
 ])
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_against_sql(spark, data_root, name, job, sql):
@@ -68,3 +69,17 @@ def test_a_mark_that_does_not_parse_fails_the_freshness_report(spark):
     state = spark.createDataFrame([("a", "2026-03-19T00:00:00Z"), ("b", "yesterday")], "feed string, watermark string")
     with pytest.raises(Exception, match="unparseable mark"):
         service_rules.feed_freshness(state, state, dt.datetime(2026, 3, 20)).collect()
+
+
+def test_surges_at_the_limit(spark):
+    # Made-up counts: 28 days with one or three requests have mean 2 and deviation 1, so 5 is no surge and 6 is.
+    start = dt.date(2026, 1, 1)
+    counts = {day: 1 + day % 2 * 2 for day in range(28)}
+    for last, surges in ((5, 0), (6, 1)):
+        rows = [(start + dt.timedelta(days=d), None, "BRONX", n) for d, n in (counts | {28: last}).items()]
+        summary = spark.createDataFrame(rows, "request_date date, complaint_type string, borough string, requests bigint")
+        found = service_rules.complaint_surges(summary).collect()
+        assert [(r["count"], r["mean"], r["stddev"]) for r in found] == [(6, 2.0, 1.0)] * surges
+    quiet = [(start, "x", None, 1), (start + dt.timedelta(days=40), "x", None, 1)]
+    summary = spark.createDataFrame(quiet, "request_date date, complaint_type string, borough string, requests bigint")
+    assert [(r["count"], r["mean"], r["stddev"]) for r in service_rules.complaint_surges(summary).collect()] == [(1, 0.0, 0.0)]

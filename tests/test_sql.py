@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from civicflow.jobs import cleaning, marks, pages, quality, reports, runs, tables
+from civicflow.jobs import cleaning, history, marks, pages, quality, reports, runs, tables
 from civicflow.sources import pages as page_log
 
 from expected import duck
@@ -59,6 +59,7 @@ WHOLE_RUN_CASES = [
     (tables.load_raw_run_date, tables.LOAD_RAW_RUN_DATE_SQL),
     (runs.run_counts, runs.RUN_COUNTS_SQL),
     (runs.incremental_run, runs.INCREMENTAL_RUN_SQL),
+    (history.history_backfill, history.HISTORY_BACKFILL_SQL),
 ]
 
 

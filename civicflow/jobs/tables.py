@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicflow.jobs.marks import FIRST_RAW_DAY, run_time
 from civicflow.operators import analytics, clean, merge
-from civicflow.plans.daily import load_raw_day, rebuild
+from civicflow.plans.daily import load_raw_day, merge_raw_day, rebuild
 from civicflow.plans.reporting import write_reports
 from civicflow.schema import RAW_LAYER_SCHEMA, REQUEST_FIELDS
 from civicflow.session import prepare, table, work_dir
@@ -122,7 +122,7 @@ def report_summaries(spark: SparkSession, folder: str) -> DataFrame:
     write_raw_layer(raw, raw.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
     target = RequestTable(spark, f"{root}/service_requests").load_snapshot(stored)
     for day in sorted(r[0] for r in raw.select("run_date").distinct().collect()):
-        load_raw_day(spark, f"{root}/raw", target, day, run_time(day), f"{root}/quality", f"{root}/run_counts")
+        merge_raw_day(spark, f"{root}/raw", target, day, run_time(day), f"{root}/quality")
     write_reports(target.summary(), f"{root}/reports", None)
     return target.summary()
 

@@ -205,6 +205,24 @@ def marks_history(store: MarkStore, since_version: int | None = None) -> DataFra
     return last
 
 
+def merge_raw_day(
+    spark: SparkSession, raw_dir: str, table: RequestTable, run_date: dt.date, run_ts: dt.datetime, quality_dir: str
+) -> DataFrame:
+    """Clean one run date of the raw layer (all feeds together), check it and merge it.
+
+    Returns the landed records of that date.
+    """
+    day = read_raw_layer(spark, raw_dir, run_date=run_date)
+    batch = clean.clean_requests(day)
+    report = quality.quality_report(batch.withColumn("run_date", F.lit(run_date)), ["run_date"],
+                                    spark.createDataFrame([(run_date,)], "run_date DATE"))
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_date"
+    ).parquet(quality_dir)
+    table.upsert(batch, run_ts)
+    return day
+
+
 def load_raw_day(
     spark: SparkSession,
     raw_dir: str,
@@ -214,15 +232,8 @@ def load_raw_day(
     quality_dir: str,
     run_counts_dir: str,
 ) -> RequestTable:
-    """Clean one run date of the raw layer (all feeds together), check it and merge it."""
-    day = read_raw_layer(spark, raw_dir, run_date=run_date)
-    batch = clean.clean_requests(day)
-    report = quality.quality_report(batch.withColumn("run_date", F.lit(run_date)), ["run_date"],
-                                    spark.createDataFrame([(run_date,)], "run_date DATE"))
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_date"
-    ).parquet(quality_dir)
-    table.upsert(batch, run_ts)
+    """Clean, check and merge one run date of the raw layer, and write its run counts."""
+    day = merge_raw_day(spark, raw_dir, table, run_date, run_ts, quality_dir)
     per_run = clean.clean_requests(day, keep=["run_id"])
     run_report = quality.quality_report(per_run, ["run_id"], day.select("run_id"))
     counts = (

@@ -8,7 +8,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.jobs.cleaning import _strip_sql
-from civicflow.operators import service
+from civicflow.operators import incidents, service
 from civicflow.session import prepare, table
 
 FRESHNESS_TIME = dt.datetime(2026, 3, 20, 8, 45, tzinfo=dt.timezone.utc)
@@ -57,6 +57,11 @@ def repair_boroughs(spark: SparkSession, folder: str) -> DataFrame:
     return service.repair_boroughs(table(prepare(spark), folder, "stored_requests"))
 
 
+def incident_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests grouped by the incident that they report."""
+    return incidents.incident_groups(table(prepare(spark), folder, "stored_requests"))
+
+
 # SQL (DuckDB dialect, over views stored_requests, load_state and raw_requests).
 AGENCY_BACKLOG_SQL = """
 WITH r AS (SELECT agency, CAST(timezone('UTC', created_date) AS DATE) AS o,
@@ -99,3 +104,14 @@ FROM stored_requests s LEFT JOIN valid v ON upper({_strip_sql('s.borough')}) = v
 LEFT JOIN usual u ON s.incident_zip = u.incident_zip
 WHERE s.borough IS NULL OR s.borough NOT IN (SELECT name FROM valid)
 """
+
+INCIDENT_GROUPS_SQL = """
+WITH RECURSIVE r AS (SELECT unique_key AS k, complaint_type, epoch_us(created_date) AS t, radians(latitude) AS la, radians(longitude) AS lo
+                     FROM stored_requests WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+links AS MATERIALIZED (
+    SELECT a.k AS a, b.k AS b FROM r a JOIN r b ON a.complaint_type = b.complaint_type AND a.k <> b.k AND abs(a.t - b.t) <= 86400000000
+    WHERE 2 * 6371000 * asin(least(1, sqrt(sin((b.la - a.la) / 2) ** 2 + cos(a.la) * cos(b.la) * sin((b.lo - a.lo) / 2) ** 2))) <= 150),
+reached AS (SELECT unique_key AS k, unique_key AS other FROM stored_requests
+            UNION SELECT reached.k, links.b FROM reached JOIN links ON reached.other = links.a)
+SELECT k AS unique_key, min(other) AS incident_id, count(*) AS reports FROM reached GROUP BY k
+"""

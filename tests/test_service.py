@@ -17,6 +17,7 @@ from expected import duck, rows_of
 @pytest.mark.parametrize("job, sql", [
     (service.agency_backlog, service.AGENCY_BACKLOG_SQL), (service.closing_times, service.CLOSING_TIMES_SQL),
     (service.complaint_surges, service.COMPLAINT_SURGES_SQL), (service.repair_boroughs, service.REPAIR_BOROUGHS_SQL),
+    (service.incident_groups, service.INCIDENT_GROUPS_SQL),
 ])
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_against_sql(spark, data_root, name, job, sql):

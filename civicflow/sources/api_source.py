@@ -11,9 +11,14 @@ fetched pages by ``civicflow.sources.pages.accept_pages``, exactly as for logged
 feed. It asks for one page after another until a page is short, however many there are. A feed that
 keeps failing gives a row with its error instead of failing the job.
 
+``spark.readStream.format("civicflow_live")`` reads many feeds as a stream. Its offset is the next
+request: for each feed the mark, the first page and how many pages. ``civicflow.streaming.live_stream``
+moves it on once a micro-batch has been merged.
+
 Transports: ``http`` (default) POSTs with ``urllib``; an HTTP error fails the task with no
 retry of its own (Spark's task retry applies) and the token never appears in error text.
-``files`` reads ``page-<n>.json`` from a folder that all executors reach, to replay recorded responses.
+``files`` reads ``page-<n>.json`` from a folder that all executors reach, to replay recorded responses;
+``{mark}`` in the folder's name stands for the mark, without colons.
 """
 
 from __future__ import annotations
@@ -25,19 +30,20 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from civicflow.schema import REQUEST_FIELDS
 from civicflow.sources.pages import ENVELOPE_MEMBERS
 
 FORMAT = "civicflow_api"
 FEEDS_FORMAT = "civicflow_feeds"
+LIVE_FORMAT = "civicflow_live"
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_MAX_PAGES = 5
 DEFAULT_TIMEOUT_SEC = 60
@@ -86,7 +92,7 @@ def _fetch_http(options: dict, page: int) -> str:
 
 
 def _fetch_file(options: dict, page: int) -> str | None:
-    store, folder = fs.FileSystem.from_uri(options["folder"])
+    store, folder = fs.FileSystem.from_uri(options["folder"].replace("{mark}", options.get("mark", "").replace(":", "")))
     path = f"{folder}/page-{page}.json"
     if store.get_file_info(path).type == fs.FileType.NotFound:
         return None
@@ -160,28 +166,32 @@ class _FeedReader(DataSourceReader):
         return [_Pull(pull) for pull in json.loads(self.options["pulls"])]
 
     def read(self, partition: _Pull) -> Iterator[pa.RecordBatch]:
-        pull = partition.pull
-        options = {k: v for k, v in self.options.items() if k != "pulls"} | pull
-        page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
-
-        def row(page: int | None, body: str | None, error: str | None) -> pa.RecordBatch:
-            now = dt.datetime.now(dt.timezone.utc)
-            return pa.RecordBatch.from_pylist([{"run_id": pull["run_id"], "feed": pull["feed"], "page": page, "page_size": page_size,
-                                                "fetched_at": now, "payload": body, "error": error}], PULLED)
-
-        for page in count(1):
-            try:
-                body = _fetch_again(options, page)
-            except Exception as error:  # whatever a service does must not stop the other feeds
-                yield row(None, None, f"page {page}: {type(error).__name__}")
-                return
-            if body is None:
-                if page == 1:
-                    yield row(None, None, "page 1: no answer")
-                return
-            yield row(page, body, None)  # one page at a time, so a long pull needs no more memory
-            if not is_full(body, page_size):
-                return
+        options = {k: v for k, v in self.options.items() if k != "pulls"} | partition.pull
+        return _pull(options, count(1))
+
+
+def _pull(options: dict, pages: Iterator[int]) -> Iterator[pa.RecordBatch]:
+    """The answers to one feed's page requests, until a page is short or a request fails."""
+    page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
+
+    def row(page: int | None, body: str | None, error: str | None) -> pa.RecordBatch:
+        now = dt.datetime.now(dt.timezone.utc)
+        return pa.RecordBatch.from_pylist([{"run_id": options["run_id"], "feed": options["feed"], "page": page, "page_size": page_size,
+                                            "fetched_at": now, "payload": body, "error": error}], PULLED)
+
+    for page in pages:
+        try:
+            body = _fetch_again(options, page)
+        except Exception as error:  # whatever a service does must not stop the other feeds
+            yield row(None, None, f"page {page}: {type(error).__name__}")
+            return
+        if body is None:
+            if page == 1:
+                yield row(None, None, "page 1: no answer")
+            return
+        yield row(page, body, None)  # one page at a time, so a long pull needs no more memory
+        if not is_full(body, page_size):
+            return
 
 
 def _fetch_again(options: dict, page: int) -> str | None:
@@ -212,6 +222,60 @@ class ServiceRequestFeeds(DataSource):
         return _FeedReader(dict(self.options))
 
 
+class _LiveReader(DataSourceStreamReader):
+    """The offset holds the whole next request, so a replayed micro-batch asks for the same pages."""
+
+    def __init__(self, options: dict):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        return read_json(self.options["request"])["next"]
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        sources = json.loads(self.options["sources"])
+        return [_Pull({"feed": feed, **asked, **sources.get(feed, {})}) for feed, asked in sorted(end["feeds"].items())]
+
+    def read(self, partition: _Pull) -> Iterator[pa.RecordBatch]:
+        options = {k: v for k, v in self.options.items() if k not in ("sources", "request")} | partition.pull
+        return _pull(options, islice(count(options["page"]), options["pages"]))
+
+
+class LiveRequests(DataSource):
+    """Options: ``request`` (the file that holds the next request), ``sources`` (a JSON object with the
+    options of each feed, such as ``endpoint``), and those of ``civicflow_feeds`` but for ``pulls``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return LIVE_FORMAT
+
+    def schema(self) -> str:
+        return ServiceRequestFeeds.schema(self)
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _LiveReader(dict(self.options))
+
+
+def read_json(uri: str) -> dict | None:
+    """The JSON object in a file, or None if there is no such file."""
+    store, path = fs.FileSystem.from_uri(uri)
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        return None
+    with store.open_input_stream(path) as stream:
+        return json.loads(stream.read())
+
+
+def write_json(uri: str, value: dict) -> None:
+    """Replace the file by one rename, so readers see the old value or the new one."""
+    store, path = fs.FileSystem.from_uri(uri)
+    store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with store.open_output_stream(f"{path}.draft") as stream:
+        stream.write(json.dumps(value).encode())
+    store.move(f"{path}.draft", path)
+
+
 def pull_all(spark: SparkSession, pulls: list[dict], page_size: int = DEFAULT_PAGE_SIZE, **options: str) -> DataFrame:
     """The pages of many pulls as page-log rows, with ``error`` set in the row of a pull that failed."""
     spark.dataSource.register(ServiceRequestFeeds)

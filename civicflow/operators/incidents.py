@@ -3,7 +3,7 @@
 No list of all near pairs is made. Space is cut into cubes so small that any two places in one lie
 within the distance limit, and time into spans as long as the time limit. Requests of one type in the same
 cube and span are therefore linked to each other, and become one cluster: a thousand reports from one address
-count as one. Only clusters in neighbouring cubes, or in the next span, are compared. Their bounds
+count as one. Only clusters near each other, in the same span or the next, are compared. Their bounds
 decide most of these pairs, and the distinct places in them the rest.
 """
 
@@ -24,6 +24,10 @@ LIMIT_HOURS = 24.0
 # Bounds decide a pair of clusters only if they do so by more than this many metres, far above rounding errors.
 MARGIN = 1e-4
 AXES = ("x", "y", "z")
+# Clusters meet in blocks this many distance limits wide and this many time spans long. A block has room for
+# about a thousand clusters of one type, however many requests there are.
+BLOCK_REACHES = 6
+BLOCK_SPANS = 4
 CLUSTER = ["complaint_type", "span", "cube_x", "cube_y", "cube_z"]
 
 
@@ -66,23 +70,25 @@ def _located(stored: DataFrame, side: float, span: int) -> DataFrame:
 def _neighbours(clusters: DataFrame, chord: float, side: float, span: int) -> DataFrame:
     """Pairs of clusters ``a`` and ``b`` that may be linked; ``sure`` if their bounds prove it.
 
-    ``later`` is 1 if ``b`` lies in the next time span.
+    ``later`` is 1 if ``b`` lies in the next time span. A cluster stands in one block of space and time, and
+    looks for others in each block within its reach: mostly its own, and a few next to it.
     """
-    steps = clusters.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
-    for a in AXES:  # the limit is shorter than two cubes
-        steps = steps.withColumn(f"step_{a}", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-    ahead = F.struct("later", *[f"step_{a}" for a in AXES]) > F.struct(*[F.lit(0)] * 4)
-    corner = {a: (F.col(f"cube_{a}") + F.col(f"step_{a}")) * side for a in AXES}
-    reach = _squares([_apart(F.col(f"low_{a}"), F.col(f"high_{a}"), corner[a], corner[a] + side) for a in AXES])
-    # Cubes that the globe's surface does not cross are empty.
-    height = F.abs(F.sqrt(_squares([corner[a] + side / 2 for a in AXES])) - EARTH_RADIUS)
-    asked = steps.where(ahead & (reach <= (chord + MARGIN) ** 2) & (height <= side + MARGIN)).select(
-        "complaint_type", (F.col("span") + F.col("later")).alias("span"),
-        *[(F.col(f"cube_{a}") + F.col(f"step_{a}")).alias(f"cube_{a}") for a in AXES],
-        F.col("node").alias("a"), "later", F.col("last").alias("a_last"),
-        *[F.col(f"{end}_{a}").alias(f"a_{end}_{a}") for end in ("low", "high") for a in AXES],
+    block = BLOCK_REACHES * chord
+    at = {a: F.floor(F.col(f"low_{a}") / block) for a in AXES}
+    homes = clusters.select(
+        "complaint_type", F.floor(F.col("span") / BLOCK_SPANS).alias("block_t"), *[at[a].alias(f"block_{a}") for a in AXES],
+        F.col("node").alias("b"), "span", "first", *[f"{end}_{a}" for end in ("low", "high") for a in AXES],
     )
-    met = asked.join(clusters.withColumnRenamed("node", "b"), CLUSTER)
+    asked = clusters.select(
+        "complaint_type", F.col("node").alias("a"), F.col("span").alias("a_span"), F.col("last").alias("a_last"),
+        *[F.col(f"{end}_{a}").alias(f"a_{end}_{a}") for end in ("low", "high") for a in AXES],
+    ).withColumn("block_t", F.explode(F.sequence(F.floor(F.col("a_span") / BLOCK_SPANS), F.floor((F.col("a_span") + 1) / BLOCK_SPANS))))
+    for a in AXES:  # a cluster is at most ``side`` wide, so this finds the low end of each one within reach
+        low, high = F.col(f"a_low_{a}") - chord - side - MARGIN, F.col(f"a_high_{a}") + chord + MARGIN
+        asked = asked.withColumn(f"block_{a}", F.explode(F.sequence(F.floor(low / block), F.floor(high / block))))
+    later = F.col("span") - F.col("a_span")
+    ahead = (later == 1) | ((later == 0) & (F.col("a") < F.col("b")))
+    met = asked.join(homes, ["complaint_type", "block_t", *[f"block_{a}" for a in AXES]]).where(ahead).withColumn("later", later)
     near = _squares([_apart(*[F.col(c) for c in (f"a_low_{a}", f"a_high_{a}", f"low_{a}", f"high_{a}")]) for a in AXES])
     far = _squares([F.greatest(F.col(f"high_{a}") - F.col(f"a_low_{a}"), F.col(f"a_high_{a}") - F.col(f"low_{a}")) for a in AXES])
     in_time = (F.col("later") == 0) | (F.col("first") - F.col("a_last") <= span)

@@ -99,3 +99,16 @@ def test_status_pivot_reshapes_status_trends(spark, medium):
         for s in statuses:
             assert row[s] == counts.get((row["request_date"], s), 0)
     assert [r["request_date"] for r in pivot.collect()] == sorted({d for d, _, _ in trends})
+
+
+def test_status_pivot_tells_statuses_apart_by_case(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up statuses: some differ only in case, one is named like the date column, one holds a dot.
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    rows = [(first, s) for s in ("Closed", "Closed", "closed", "CLOSED", None)] + [(second, s) for s in ("closed", "Request_Date", "on hold.")]
+    pivot = analytics.status_pivot(spark.createDataFrame(rows, "request_date DATE, status STRING"))
+    pivot.write.parquet(str(tmp_path / "pivot"))
+    assert pivot.columns == ["request_date", "CLOSED", "Closed (2)", "Request_Date (2)", "closed (3)", "on hold."]
+    assert [tuple(r) for r in pivot.collect()] == [(first, 1, 2, 0, 1, 0), (second, 0, 0, 1, 1, 1)]
+    assert analytics.status_pivot(spark.createDataFrame([(first, None)], "request_date DATE, status STRING")).count() == 0

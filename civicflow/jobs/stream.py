@@ -33,13 +33,17 @@ def incremental_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the stream inside its second micro-batch, then restart it from the checkpoint."""
+    """Stop the stream inside its second micro-batch, then restart it from the checkpoint.
+
+    The restart first repeats the stopped micro-batch, then takes all files that are left in one, so the
+    number of merges does not grow with the raw layer.
+    """
     raw_dir, target, paths = _setup(spark, folder, "stream_restart")
     try:
         merge_raw_stream(spark, raw_dir, target, paths, FILES_PER_BATCH, stop_in_batch=1)
     except StopStream:
         pass
-    merge_raw_stream(spark, raw_dir, target, paths, FILES_PER_BATCH)
+    merge_raw_stream(spark, raw_dir, target, paths)
     return target.read().select(*STORED_COLUMNS)
 
 

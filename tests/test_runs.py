@@ -71,6 +71,20 @@ def test_stream_equals_one_merge_and_survives_a_restart(spark, small):
     assert all(r["loaded_at"] == old[r["unique_key"]] for r in restarted.collect() if r["unique_key"] in old)
 
 
+def test_a_restarted_stream_takes_all_files_left_at_once(spark, tmp_path, monkeypatch):
+    from civicflow.schema import RAW_LAYER_SCHEMA, STORED_SCHEMA
+
+    # Made-up requests: 30 feeds with one record each, so the raw layer has 30 files.
+    day = dt.date(2026, 3, 1)
+    raw = [{"run_id": n, "_seq": 0, "unique_key": str(n), "created_date": "2026-03-01T10:00:00", "feed": f"f{n:02d}", "run_date": day} for n in range(30)]
+    spark.createDataFrame(raw, RAW_LAYER_SCHEMA).write.parquet(f"{tmp_path}/raw_requests.parquet")
+    spark.createDataFrame([], STORED_SCHEMA).write.parquet(f"{tmp_path}/stored_requests.parquet")
+    monkeypatch.setattr(stream, "work_dir", lambda spark, name: f"{tmp_path}/work")
+    assert {r["unique_key"] for r in stream.stream_restart(spark, str(tmp_path)).collect()} == set(range(30))
+    audit = {r["batch_id"]: r["pulled"] for r in spark.read.parquet(f"{tmp_path}/work/stream/run_counts").collect()}
+    assert audit == {0: 8, 1: 8, 2: 14}
+
+
 def test_stream_result_does_not_depend_on_file_order(spark, small):
     from civicflow.session import table, work_dir
     from civicflow.sources.raw_layer import write_raw_layer

@@ -80,7 +80,7 @@ def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     _, raw = _inputs(spark, folder)
     path = work_dir(spark, "raw_layer") + "/raw"
     kept = latest_run_per_day(raw)
-    write_raw_layer(kept, kept.select("run_id", "feed", "run_date").distinct(), path)
+    write_raw_layer(kept, kept.select("run_id", "feed", "run_date").distinct(), path, distinct=True)
     return read_raw_layer(spark, path).select(
         "run_id", "feed", "run_date", "_seq",
         *[f.name for f in RAW_LAYER_SCHEMA.fields if f.name not in {"run_id", "feed", "run_date", "_seq"}],
@@ -91,8 +91,8 @@ def load_raw_run_date(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first run date of the raw layer into a copy of the stored table."""
     stored, raw = _inputs(spark, folder)
     root = work_dir(spark, "load_raw_day")
-    day = clean.distinct_arrivals(raw.where(F.col("run_date") == F.lit(FIRST_RAW_DAY)))
-    write_raw_layer(day, day.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
+    day = raw.where(F.col("run_date") == F.lit(FIRST_RAW_DAY))
+    write_raw_layer(day, day.select("run_id", "feed", "run_date").distinct(), f"{root}/raw", distinct=True)
     target = RequestTable(spark, f"{root}/service_requests").load_snapshot(stored)
     load_raw_day(spark, f"{root}/raw", target, FIRST_RAW_DAY, run_time(FIRST_RAW_DAY),
                  f"{root}/quality", f"{root}/run_counts")
@@ -118,8 +118,7 @@ def report_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw layer day by day; return the counts that the loads keep up to date for the reports."""
     stored, raw = _inputs(spark, folder)
     root = work_dir(spark, "report_summaries")
-    raw = clean.distinct_arrivals(raw)
-    write_raw_layer(raw, raw.select("run_id", "feed", "run_date").distinct(), f"{root}/raw")
+    write_raw_layer(raw, raw.select("run_id", "feed", "run_date").distinct(), f"{root}/raw", distinct=True)
     target = RequestTable(spark, f"{root}/service_requests").load_snapshot(stored)
     for day in sorted(r[0] for r in raw.select("run_date").distinct().collect()):
         merge_raw_day(spark, f"{root}/raw", target, day, run_time(day), f"{root}/quality")

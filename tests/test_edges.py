@@ -79,3 +79,15 @@ def test_plans_prune_dates_and_avoid_python(spark, small, capsys):
     clean.clean_requests(spark.read.parquet(f"{small}/raw_requests.parquet")).explain("formatted")
     cplan = capsys.readouterr().out
     assert "EvalPython" not in cplan and "partial_max_by" in cplan
+
+
+def test_raw_layer_lands_copies_once_in_compressed_files(spark, tmp_path):
+    # Made-up records: the second comes twice, the last one has its position in another run.
+    schema = "run_id BIGINT, _seq BIGINT, feed STRING, run_date DATE, unique_key STRING"
+    day = dt.date(2026, 3, 1)
+    rows = [(1, 0, "a", day, "7"), (1, 1, "a", day, "8"), (1, 1, "a", day, "8"), (2, 1, "b", day, "8")]
+    records = spark.createDataFrame(rows, schema)
+    write_raw_layer(records, records.select("run_id", "feed", "run_date"), str(tmp_path / "raw"), distinct=True)
+    landed = read_raw_layer(spark, str(tmp_path / "raw")).select("run_id", "_seq", "feed", "run_date", "unique_key")
+    assert sorted(map(tuple, landed.collect())) == sorted(set(rows))
+    assert {p.suffix for p in (tmp_path / "raw").glob("*/*/part-*")} == {".gz"}

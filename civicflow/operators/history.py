@@ -14,6 +14,7 @@ from civicflow.operators.clean import (
 )
 from civicflow.operators.marks import late_rows
 from civicflow.schema import ARRIVAL, KEY, NON_KEY_FIELDS
+from civicflow.session import staged
 
 _BEFORE_ALL_RUNS = -1
 
@@ -33,6 +34,8 @@ def request_history(stored: DataFrame, raw: DataFrame) -> DataFrame:
             F.lit(None).cast("date").alias("run_date"), state,
         )
     )
+    # Several steps read the states and the versions' starts; written once, they are parsed and compared once.
+    states = staged(states, "request-states")
     pull = [KEY, "run_id"]
     in_pull = Window.partitionBy(*pull).orderBy("_seq")
     pulls = Window.partitionBy(KEY).orderBy("run_id")
@@ -44,6 +47,7 @@ def request_history(stored: DataFrame, raw: DataFrame) -> DataFrame:
         .where(~F.col("state").eqNullSafe(F.coalesce("before", "before_pull")))
         .drop("before", "before_pull")
     )
+    starts = staged(starts, "request-versions")
     counts = starts.groupBy(*pull).agg(F.count(F.lit(1)).alias("n"))
     earlier = pulls.rowsBetween(Window.unboundedPreceding, -1)
     numbers = counts.select(

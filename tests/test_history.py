@@ -47,3 +47,10 @@ def test_field_drift_counts_types(spark):
     assert len(got) == 13
     assert got["unique_key"] == (True, 3, 2, 1, 1) and got["agency"] == (True, 3, 2, 0, 1)
     assert got["Status"] == (False, 3, 1, 0, 0) and got["status"] == (True, 3, 0, 0, 0)
+
+
+def test_history_parses_the_raw_records_once(spark, small):
+    from civicflow.jobs.history import request_history
+
+    # What is returned reads the states written down on the way, not the raw records again.
+    assert not [f for f in request_history(spark, small).inputFiles() if "raw_requests" in f]

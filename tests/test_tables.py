@@ -204,3 +204,17 @@ def test_summary_follows_each_load(spark):
         assert sorted(map(tuple, t.summary().collect()), key=repr) == sorted(map(tuple, counted.collect()), key=repr)
         for report in (analytics.daily_report, analytics.chart_series):
             assert sorted(map(tuple, report(t.summary()).collect()), key=repr) == sorted(map(tuple, report(t.read()).collect()), key=repr)
+
+
+def test_merge_moves_stored_rows_once(spark, capsys):
+    # Made-up rows: one is updated on its date, one moves to another, one stays.
+    days = [dt.datetime(2026, 3, d, 9) for d in (1, 2, 3)]
+    t = RequestTable(spark, work_dir(spark, "t")).create()
+    t.upsert(_batch(spark, [_row(k, d, "Open") for k, d in enumerate(days)]), RUN1)
+    placed = merge.with_stored(_batch(spark, [_row(0, days[0], "Closed"), _row(1, days[2], "Closed")]), t.read())
+    merged = merge.merge_rows(t.read(), placed, RUN2)
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" not in plan and plan.count("Exchange rangepartitioning(request_date") == 1 and "hashpartitioning(request_date" not in plan
+    assert sorted((r["unique_key"], r["request_date"].day, r["status"]) for r in merged.collect()) == [(0, 1, "Closed"), (1, 3, "Closed"), (2, 3, "Open")]

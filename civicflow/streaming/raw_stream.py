@@ -22,7 +22,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicflow.operators import analytics, clean, quality
 from civicflow.schema import ARRIVAL, RAW_LAYER_SCHEMA, REQUEST_FIELDS
-from civicflow.tables import RequestTable, remove_own_folder
+from civicflow.tables import Merge, RequestTable
 
 
 class StopStream(RuntimeError):
@@ -69,28 +69,26 @@ def apply_batch(
     audit are written, as a lost driver would.
     """
     rows = rows.where(F.col("_seq").isNotNull())
-    coerced = clean.drop_incomplete(clean.coerce_fields(clean.conform_schema(rows, keep=ARRIVAL)))
-    last = clean.keep_last_arrival(coerced).select(*ARRIVAL, *REQUEST_FIELDS)
-    staged_path = f"{paths.root}/batches/batch_id={batch_id}"
-    last.write.mode("overwrite").parquet(staged_path)
-    last = spark.read.parquet(staged_path)
-
-    report = quality.quality_report(last.withColumn("batch_id", F.lit(batch_id)), ["batch_id"],
+    coerced = clean.coerce_fields(clean.conform_schema(rows, keep=ARRIVAL))
+    last = clean.keep_last_arrival(coerced, valid=clean.is_complete()).select(*ARRIVAL, *REQUEST_FIELDS)
+    merge = Merge(table, last, batch_ts)
+    # The merge has written the batch down, so the report and the counts need not clean it again.
+    report = quality.quality_report(merge.placed.withColumn("batch_id", F.lit(batch_id)), ["batch_id"],
                                     spark.createDataFrame([(batch_id,)], "batch_id BIGINT"))
     _partitioned_overwrite(report, paths.quality, "batch_id")
+    verdict = quality.verdicts(report, ["batch_id"]).first()["verdict"]
+    upserted = merge.placed.count()
 
-    table.upsert(last, batch_ts)
+    merge.publish()
     if crash_after_merge:
         raise StopStream(f"stopped in micro-batch {batch_id}")
     analytics.daily_metrics(table.summary()).coalesce(1).write.mode("overwrite").parquet(paths.metrics)
-    verdict = quality.verdicts(report, ["batch_id"]).first()["verdict"]
     pulled = rows.dropDuplicates(ARRIVAL).count()
     counts = spark.createDataFrame(
-        [(batch_id, pulled, last.count(), verdict)],
+        [(batch_id, pulled, upserted, verdict)],
         "batch_id BIGINT, pulled BIGINT, upserted BIGINT, verdict STRING",
     )
     _partitioned_overwrite(counts, paths.run_counts, "batch_id")
-    remove_own_folder(spark, staged_path)
 
 
 def merge_raw_stream(

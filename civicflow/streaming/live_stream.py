@@ -28,7 +28,7 @@ from civicflow.operators import clean, marks
 from civicflow.plans.live import FEEDS_PER_SECOND
 from civicflow.plans.state import MarkStore
 from civicflow.schema import ARRIVAL, REQUEST_FIELDS
-from civicflow.session import prepare
+from civicflow.session import prepare, staged
 from civicflow.sources.api_source import DEFAULT_PAGE_SIZE, LIVE_FORMAT, LiveRequests, read_json, write_json
 from civicflow.sources.pages import page_stats, records_of
 from civicflow.streaming.raw_stream import StopStream, StreamPaths, apply_batch
@@ -75,7 +75,7 @@ class LiveStream:
         log_path = f"{self.root}/page_log/batch_id={batch_id}"
         answers.write.mode("overwrite").parquet(log_path)  # the only action on the stream, so pages are asked for once
         answers = self.spark.read.schema(answers.schema).parquet(log_path)
-        stats = page_stats(answers.where("error IS NULL"))
+        stats = staged(page_stats(answers.where("error IS NULL")), "page-stats")
         full = ~F.col("malformed") & (F.col("object_rows") == F.col("page_size"))
         failed = {r.run_id: r.error for r in answers.where("error IS NOT NULL").select("run_id", "error").collect()}
         seen = stats.groupBy("run_id").agg(F.min("page").alias("page"), F.count_if(full).alias("full"), F.bool_or("malformed").alias("malformed"))

@@ -46,9 +46,9 @@ def bad_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
-    records, runs = page_log.landed_records(_pages(spark, folder))
+    records, runs = page_log.landed_records(_pages(spark, folder), copies=True)
     path = work_dir(spark, "raw_layer") + "/raw"
-    write_raw_layer(records, runs, path)
+    write_raw_layer(records, runs, path, distinct=True)
     return path, read_raw_layer(spark, path)
 
 

@@ -87,3 +87,11 @@ def test_page_numbers_are_taken_without_moving_bodies(spark):
     for job in (page_log.paged_api_scan, page_log.api_page_audit, page_log.bad_pages):
         plan = job(_pages(spark, [(1, 1, 10, page)]))._jdf.queryExecution().optimizedPlan().toString()
         assert "payload" not in plan[: plan.rindex("Aggregate [")]
+
+
+def test_landing_parses_only_bodies_of_accepted_pages(spark, small):
+    records, _ = page_log.landed_records(spark.read.parquet(f"{small}/api_pages.parquet"))
+    plan = records._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [line.lstrip(" :+-") for line in plan if "parseJson" in line]
+    # A filter that parses would run where the log is read, before its pages are chosen.
+    assert parsing and not [step for step in parsing if step.startswith("Filter")]

@@ -192,3 +192,22 @@ def test_catch_up_table_matches_a_day_by_day_simulation(spark, small):
     got = {r["unique_key"]: (r["created_date"], r["status"], r["loaded_at"])
            for r in runs.catch_up_runs(spark, small).collect()}
     assert got == table
+
+
+def test_a_key_of_two_feeds_keeps_its_last_arrival_and_reports_read_a_stored_summary(spark, tmp_path, monkeypatch):
+    from civicflow.plans import daily
+
+    # Made-up pulls: both feeds send request 1, the second one later.
+    ts = dt.datetime(2026, 4, 2, 11)
+    body = '[{"unique_key":"1","created_date":"2026-04-02T0%d:00:00","status":"%s"}]'
+    log = spark.createDataFrame(
+        [(7, "a", 1, 5, ts, body % (9, "Open")), (8, "b", 1, 5, ts, body % (8, "Closed"))],
+        "run_id BIGINT, feed STRING, page INT, page_size INT, fetched_at TIMESTAMP, payload STRING",
+    )
+    read, write = [], daily.write_reports
+    monkeypatch.setattr(daily, "write_reports", lambda stored, *rest: (read.append(stored), write(stored, *rest)))
+    table = daily.incremental_run(spark, log, daily.RunPaths(f"{tmp_path}/run"), ts.date(), ts)
+    assert [(r["unique_key"], r["status"]) for r in table.read().collect()] == [(1, "Closed")]
+    audit = spark.read.parquet(f"{tmp_path}/run/run_counts").collect()
+    assert {r["feed"]: r["upserted"] for r in audit} == {"a": 1, "b": 1}
+    assert "Join" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
